@@ -23,12 +23,9 @@ def sf_dir(scale: str) -> str:
 
 @pytest.fixture(scope="session")
 def spark():
+    ckpt = tempfile.mkdtemp(prefix="shoplake-test-ckpt-")
     session = build_session(master="local[8]", app_name="shoplake-tests", shuffle_partitions=8,
-                            extra={"spark.driver.memory": "8g"})
-    if not session.conf.get("spark.checkpoint.dir", None):
-        ckpt = tempfile.mkdtemp(prefix="shoplake-test-ckpt-")
-        session.conf.set("spark.checkpoint.dir", ckpt)
-        session.sparkContext.setCheckpointDir(ckpt)
+                            extra={"spark.driver.memory": "8g", "spark.checkpoint.dir": ckpt})
     session.sparkContext.setLogLevel("ERROR")
     yield session
 
