@@ -8,8 +8,10 @@ account or device goes through the skew-safe operators of
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shoplake.functions.cleaning import fold_text, is_number, micros_between, number_or_null
 from shoplake.operators.asof import asof_bucketed
@@ -601,7 +603,7 @@ def fn_json_map(spark: SparkSession, base: str) -> DataFrame:
     return json_properties(Tables(spark, base).app_events)
 
 
-def _classify_user_agent(agents):
+def _classify_user_agent(agents: pd.Series) -> pd.Series:
     lowered = agents.str.lower()
     out = agents.copy()
     out[:] = "browser"
@@ -617,13 +619,7 @@ def agent_clients(app_events: DataFrame, classify=_classify_user_agent) -> DataF
     Agents are counted first, so the function runs once per distinct agent,
     in Arrow batches, instead of once per event.
     """
-    import pandas as pd
-    from pyspark.sql import types as T
-
-    @F.pandas_udf(T.StringType())
-    def client_udf(agents: pd.Series) -> pd.Series:
-        return classify(agents)
-
+    client_udf = F.pandas_udf(classify, T.StringType())
     counts = app_events.groupBy("user_agent").agg(F.count(F.lit(1)).alias("rows"))
     return counts.select("user_agent", client_udf("user_agent").alias("client"), "rows")
 

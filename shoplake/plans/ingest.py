@@ -353,9 +353,16 @@ WHERE CAST(received_ts AS DATE) = DATE '2025-06-15'
 """
 
 
-def write_by_receive_date(events: DataFrame, target: str) -> None:
-    """Write every delivered event row, partitioned by the date it was received."""
-    (events.withColumn("receive_date", F.to_date("received_ts"))
+def write_by_receive_date(events: DataFrame, target: str, files_per_day: int = 1) -> None:
+    """Write every delivered event row, partitioned by the date it was received.
+
+    Rows are clustered by date before writing so each date gets
+    ``files_per_day`` files instead of one small file per task; a salt on
+    event_id spreads one large day over that many tasks.
+    """
+    dated = events.withColumn("receive_date", F.to_date("received_ts"))
+    salt = F.pmod(F.xxhash64("event_id"), F.lit(files_per_day))
+    (dated.repartition("receive_date", salt)
      .write.mode("overwrite").partitionBy("receive_date").parquet(target))
 
 
