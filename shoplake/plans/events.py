@@ -73,19 +73,19 @@ def agg_distinct(spark: SparkSession, base: str) -> DataFrame:
     return monthly_reach(Tables(spark, base).app_events)
 
 
-def daily_sketches(app_events: DataFrame, rsd: float = 0.01, accuracy: int = 10_000) -> DataFrame:
+def daily_sketches(app_events: DataFrame, lg_config_k: int = 14, accuracy: int = 10_000) -> DataFrame:
     """Approximate daily distinct devices and value percentiles per event type.
 
-    HyperLogLog++ with a 1% relative standard deviation and percentile
-    sketches with rank error 1/accuracy: both merge map-side, so memory per
-    group stays fixed however many rows the group holds.
+    HyperLogLog sketches with 2^14 buckets (under 1% relative error, exact
+    while a group is small) and percentile sketches with rank error
+    1/accuracy: both merge map-side, so memory per group stays fixed however
+    many rows the group holds.
     """
     ev = typed_events(app_events, ["event_type", "received_ts", "device_id", "value"])
     pct = F.percentile_approx(number_or_null("value"), [0.5, 0.95], accuracy)
+    devices = F.hll_sketch_estimate(F.hll_sketch_agg("device_id", lg_config_k))
     return (ev.groupBy(F.to_date("received_ts").alias("day"), "event_type")
-            .agg(F.count(F.lit(1)).alias("rows"),
-                 F.approx_count_distinct("device_id", rsd).alias("devices_approx"),
-                 pct.alias("_p"))
+            .agg(F.count(F.lit(1)).alias("rows"), devices.alias("devices_approx"), pct.alias("_p"))
             .select("day", "event_type", "rows", "devices_approx",
                     F.col("_p")[0].alias("value_p50"), F.col("_p")[1].alias("value_p95")))
 
@@ -577,15 +577,22 @@ def scan_parquet(spark: SparkSession, base: str) -> DataFrame:
 def json_properties(app_events: DataFrame) -> DataFrame:
     """One row per top-level key of each event's JSON object properties.
 
-    JSON is parsed into Spark's variant type; ``variant_explode`` yields the
-    keys of objects only, so invalid JSON (null from ``try_parse_json``) and
-    non-object values give no rows.
+    JSON is parsed twice per row, both JVM-side: into Spark's variant type,
+    whose ``variant_explode`` yields the keys of objects only (invalid JSON and
+    non-objects give no rows) and whose schema names each value's type; and
+    into a string map, which keeps nested objects and arrays as written (the
+    variant type would reorder their keys).  A key repeated in one object
+    keeps its last value in both.
     """
-    ev = events_once(app_events, ["props"]).select("event_id", F.try_parse_json("props").alias("v"))
+    entries = F.map_entries(F.from_json("props", "map<string,string>"))
+    # Drop every entry whose key appears again later in the same object.
+    last_only = F.filter(entries, lambda e, i: ~F.exists(
+        F.slice(entries, i + 2, F.greatest(F.size(entries), F.lit(1))), lambda x: x["key"] == e["key"]))
+    ev = events_once(app_events, ["props"]).select(
+        "event_id", F.try_parse_json("props").alias("v"), F.map_from_entries(last_only).alias("raw"))
     ev.createOrReplaceTempView("_props_v")
-    spark = ev.sparkSession
-    exploded = spark.sql("""
-        SELECT p.event_id, x.key, x.value
+    exploded = ev.sparkSession.sql("""
+        SELECT p.event_id, p.raw, x.key, x.value
         FROM _props_v p, LATERAL variant_explode_outer(p.v) x
         WHERE x.key IS NOT NULL""")
     kind = F.schema_of_variant("value")
@@ -595,7 +602,9 @@ def json_properties(app_events: DataFrame) -> DataFrame:
                   .when(kind.startswith("OBJECT"), "object")
                   .when(kind.startswith("ARRAY"), "array")
                   .otherwise("number"))
-    text = F.when(kind == "STRING", F.variant_get("value", "$", "string")).otherwise(F.to_json("value"))
+    text = (F.when(kind == "STRING", F.variant_get("value", "$", "string"))
+            .when(kind == "VOID", F.lit("null"))
+            .otherwise(F.coalesce(F.element_at("raw", F.col("key")), F.to_json("value"))))
     return exploded.select("event_id", "key", value_type.alias("value_type"), text.alias("value"))
 
 
