@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shoplake.functions.cleaning import strip, upper_code
+from shoplake.functions.cleaning import strip
 from shoplake.operators.graph import connected_components, damped_rank_single_link, follow_pointers
 from shoplake.operators.keys import first_per_key
 from shoplake.sources.tables import Tables

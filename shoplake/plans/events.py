@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shoplake.functions.cleaning import fold_text, is_number, micros_between, number_or_null
+from shoplake.functions.cleaning import fold_text, micros_between, number_or_null
 from shoplake.operators.asof import asof_bucketed
 from shoplake.operators.sequence import neighbors, sessionize
 from shoplake.plans.common import distinct_purchases, events_once, typed_events

@@ -5,15 +5,14 @@ from __future__ import annotations
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from shoplake.functions.cleaning import line_value, lower_code, upper_code
+from shoplake.functions.cleaning import line_value, upper_code
 from shoplake.operators.asof import asof_bucketed
+from shoplake.operators.grouped import pandas_group_aggregate
 from shoplake.operators.ranking import ntile_of, rank_within
 from shoplake.operators.sequence import running_sum
 from shoplake.plans.common import (
-    HOME_CURRENCY, booked_purchases, clean_purchases, distinct_lines, distinct_purchases,
-    with_usd_quote)
+    HOME_CURRENCY, booked_purchases, distinct_lines, distinct_purchases, with_usd_quote)
 from shoplake.sources.tables import Tables
 
 _P = "(SELECT DISTINCT * FROM purchases)"
@@ -554,30 +553,35 @@ FROM {_L} l WHERE quantity > 0 GROUP BY 1
 """
 
 
-@F.pandas_udf(T.DoubleType())
-def weighted_mean(values: pd.Series, weights: pd.Series) -> float:
-    """A caller-style aggregate: the weights-weighted mean of values."""
-    v = values.astype("float64").fillna(0.0)
-    w = weights.astype("float64")
-    return float((v * w).sum() / w.sum())
+def weighted_discount_by_purchase(lines: pd.DataFrame) -> pd.DataFrame:
+    """A caller-style aggregate over whole purchases: quantity-weighted mean discount.
+
+    Receives many complete purchases at once and aggregates them with one
+    vectorized pandas ``groupby``.
+    """
+    q = lines["quantity"].astype("float64")
+    d = lines["discount"].astype("float64").fillna(0.0)
+    g = lines.assign(_qd=q * d, _q=q).groupby("purchase_id", sort=False)
+    out = g.agg(lines=("line_no", "size"), units=("quantity", "sum"), _qd=("_qd", "sum"),
+                _q=("_q", "sum")).reset_index()
+    out["weighted_discount"] = out["_qd"] / out["_q"]
+    return out[["purchase_id", "lines", "units", "weighted_discount"]].astype(
+        {"lines": "int64", "units": "int64"})
+
+
+WEIGHTED_DISCOUNT_SCHEMA = "purchase_id long, lines long, units long, weighted_discount double"
 
 
-def weighted_discounts(lines: DataFrame, aggregate=weighted_mean) -> DataFrame:
-    """Quantity-weighted mean discount per purchase through a pandas aggregate UDF.
+def weighted_discounts(lines: DataFrame, aggregate=weighted_discount_by_purchase) -> DataFrame:
+    """Quantity-weighted mean discount per purchase through a caller-supplied pandas aggregate.
 
-    Groups are purchases (a handful of lines each), so a whole group fits in
-    one Arrow batch.
+    The aggregate runs on Arrow batches holding many whole purchases (see
+    :func:`shoplake.operators.grouped.pandas_group_aggregate`), not once per
+    purchase.
     """
     l = (distinct_lines(lines.select("purchase_id", "line_no", "quantity", "discount"))
          .filter(F.col("quantity") > 0))
-    # Spark evaluates pandas aggregates apart from built-in ones; both results
-    # come out partitioned by purchase_id, so joining them adds no shuffle.
-    counts = l.groupBy("purchase_id").agg(
-        F.count(F.lit(1)).alias("lines"), F.sum("quantity").cast("bigint").alias("units"))
-    weighted = l.groupBy("purchase_id").agg(
-        aggregate(F.col("discount"), F.col("quantity")).alias("weighted_discount"))
-    return counts.join(weighted, "purchase_id").select("purchase_id", "lines", "units",
-                                                       "weighted_discount")
+    return pandas_group_aggregate(l, ["purchase_id"], aggregate, WEIGHTED_DISCOUNT_SCHEMA)
 
 
 def udf_aggregate(spark: SparkSession, base: str) -> DataFrame:
