@@ -9,6 +9,7 @@ from shoplake.functions.cleaning import strip
 from shoplake.operators.graph import connected_components, damped_rank_single_link, follow_pointers
 from shoplake.operators.keys import first_per_key
 from shoplake.sources.tables import Tables
+from shoplake.sources.warehouse import table_location
 
 # Columns of an account row image, in table order.
 ACCOUNT_COLUMNS = ("account_id", "email", "display_name", "country_code", "segment", "signup_ts",
@@ -91,9 +92,16 @@ def merge_changes(accounts: DataFrame, changes: DataFrame) -> DataFrame:
     return untouched.select(*ACCOUNT_COLUMNS).unionByName(changed.select(*ACCOUNT_COLUMNS))
 
 
+def write_merged_accounts(accounts: DataFrame, changes: DataFrame, target: str) -> DataFrame:
+    """Upsert the feed into the snapshot and write the resulting accounts table."""
+    merge_changes(accounts, changes).write.mode("overwrite").parquet(target)
+    return accounts.sparkSession.read.parquet(target).select(*ACCOUNT_COLUMNS)
+
+
 def merge_account_changes(spark: SparkSession, base: str) -> DataFrame:
-    t = Tables(spark, base)
-    return merge_changes(t.accounts, t.account_changes)
+    t = Tables(spark, base, declared=True)
+    return write_merged_accounts(t.accounts, t.account_changes,
+                                 table_location(spark, base, "accounts_merged"))
 
 
 ACCOUNT_HISTORY_SQL = """
@@ -135,8 +143,10 @@ def account_history(accounts: DataFrame, changes: DataFrame) -> DataFrame:
 
 
 def account_history_scd2(spark: SparkSession, base: str) -> DataFrame:
-    t = Tables(spark, base)
-    return account_history(t.accounts, t.account_changes)
+    t = Tables(spark, base, declared=True)
+    target = table_location(spark, base, "account_history")
+    account_history(t.accounts, t.account_changes).write.mode("overwrite").parquet(target)
+    return spark.read.parquet(target)
 
 
 # ---------------------------------------------------------------- referral graph

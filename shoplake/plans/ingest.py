@@ -123,7 +123,7 @@ def parse_partner_lines(feed: DataFrame, products: DataFrame) -> DataFrame:
     Python), then validated in a fixed order; resent orders are found with a
     window per order_ref over the lines that passed every other check.
     """
-    line = F.regexp_replace(F.regexp_replace("line", "^﻿", ""), "\r$", "")
+    line = F.regexp_replace(F.regexp_replace("line", "^\ufeff", ""), "\r$", "")
     rows = (feed.select("file_name", "line_no", line.alias("line"))
             .filter((F.col("line_no") != 1) & (F.col("line") != ""))
             .withColumn("_raw", F.regexp_extract_all("line", F.lit(_CSV_FIELD), 1)))

@@ -125,7 +125,7 @@ def _parse_partner(base):
     seen, out = set(), {}
     for r in lines:
         line = r["line"]
-        line = line[1:] if line.startswith("﻿") else line
+        line = line[1:] if line.startswith("\ufeff") else line
         line = line[:-1] if line.endswith("\r") else line
         if r["line_no"] == 1 or line == "":
             continue
@@ -431,3 +431,10 @@ def test_recommendations_shape(spark, medium):
     for v in per.values():
         assert sorted(r.rank for r in v) == list(range(1, len(v) + 1))
         assert len({r.product_id for r in v}) == len(v)
+
+
+def test_reapplying_the_change_feed_changes_nothing(spark, medium):
+    t = Tables(spark, medium)
+    once = accounts.merge_changes(t.accounts, t.account_changes).cache()
+    twice = accounts.merge_changes(once, t.account_changes)
+    assert sorted(once.collect()) == sorted(twice.collect())
