@@ -12,6 +12,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shoplake.functions.cleaning import empty_to_null, line_value, lower_code, strip, upper_code
 from shoplake.plans.accounts import ACCOUNT_COLUMNS, merge_changes
@@ -368,7 +369,7 @@ def write_by_receive_date(events: DataFrame, target: str, files_per_day: int = 1
 
 def read_receive_date(spark: SparkSession, target: str, day: str) -> DataFrame:
     """Read one receive date back; the filter prunes to that partition's folder."""
-    schema = SCHEMAS["app_events"].add("receive_date", "date")
+    schema = T.StructType([*SCHEMAS["app_events"].fields, T.StructField("receive_date", T.DateType())])
     return (spark.read.schema(schema).parquet(target)
             .filter(F.col("receive_date") == F.to_date(F.lit(day))))
 
