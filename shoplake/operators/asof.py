@@ -1,8 +1,8 @@
-"""As-of lookups: the latest reference row at or before each event's time.
+"""As-of lookups: the latest lookup row at or before each event's time.
 
 Spark has no as-of join operator.  Two shapes occur in the shop's data:
 
-* ``asof_from_small`` -- the reference side is small and bounded (currency
+* ``asof_from_small`` -- the lookup side is small and bounded (currency
   quotes).  Quotes become validity intervals ``[from, to)``; each finite
   interval is spread over the calendar days it touches, so every event probes
   its own ``(key, day)`` bucket with an equi-join and a range test against at
@@ -14,8 +14,8 @@ Spark has no as-of join operator.  Two shapes occur in the shop's data:
 * ``asof_bucketed`` -- both sides are large and keyed by a possibly hot key
   (an account's touches before its purchases).  Rows are cut into
   ``(key, day)`` buckets; inside a bucket a window carries the latest
-  reference row forward, and across buckets a small per-bucket summary
-  carries the last reference row of earlier days.  No partition ever holds
+  lookup row forward, and across buckets a small per-bucket summary
+  carries the last lookup row of earlier days.  No partition ever holds
   more than one key-day, so a key with a third of all rows spreads over its
   days instead of landing on one task.
 """

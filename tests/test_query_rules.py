@@ -438,3 +438,14 @@ def test_reapplying_the_change_feed_changes_nothing(spark, medium):
     once = accounts.merge_changes(t.accounts, t.account_changes).cache()
     twice = accounts.merge_changes(once, t.account_changes)
     assert sorted(once.collect()) == sorted(twice.collect())
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_pivot_unpivots_back_to_long_counts(spark, scale):
+    base = sf_dir(scale)
+    wide = events.agg_pivot(spark, base)
+    got = {(r.account_id, r.event_type): r.events for r in events.unpivot_counts(wide).collect()}
+    want = Counter((e["account_id"], e["event_type"].strip().lower()) for e in _first_copies(base)
+                   if e["account_id"] is not None
+                   and e["event_type"].strip().lower() in events.PIVOT_TYPES)
+    assert got == dict(want)
