@@ -198,34 +198,45 @@ FROM b LEFT JOIN l USING (purchase_id) GROUP BY 1, 2
 """
 
 
-def daily_revenue_for(purchases: DataFrame, lines: DataFrame) -> DataFrame:
-    """Booked purchases and exact line revenue per order date and currency."""
+def purchase_values(lines: DataFrame) -> DataFrame:
+    """Exact revenue per purchase: its distinct lines with quantity > 0 and a price."""
+    return (distinct_lines(lines.select("purchase_id", "line_no", "quantity", "unit_price", "discount"))
+            .filter((F.col("quantity") > 0) & F.col("unit_price").isNotNull())
+            .groupBy("purchase_id").agg(F.sum(line_value()).alias("_v")))
+
+
+def daily_revenue_from_values(purchases: DataFrame, values: DataFrame) -> DataFrame:
+    """Booked purchases and revenue per order date and currency, from per-purchase values."""
     p = (purchases.dropDuplicates(["purchase_id"])
          .filter(~lower_code("status").isin(*UNBOOKED_STATUSES))
          .select("purchase_id", F.to_date("created_ts").alias("order_date"),
                  F.coalesce(upper_code("currency"), F.lit("UNKNOWN")).alias("currency")))
-    value = (distinct_lines(lines.select("purchase_id", "line_no", "quantity", "unit_price", "discount"))
-             .filter((F.col("quantity") > 0) & F.col("unit_price").isNotNull())
-             .groupBy("purchase_id").agg(F.sum(line_value()).alias("_v")))
-    return (p.join(value, "purchase_id", "left")
+    return (p.join(values, "purchase_id", "left")
             .groupBy("order_date", "currency")
             .agg(F.count(F.lit(1)).alias("purchases"),
                  F.coalesce(F.sum("_v"), F.lit(0)).cast("decimal(38,5)").alias("revenue")))
 
 
-def merge_revenue_batch(purchases: DataFrame, lines: DataFrame, batch_end, target: str) -> None:
+def daily_revenue_for(purchases: DataFrame, lines: DataFrame) -> DataFrame:
+    """Booked purchases and exact line revenue per order date and currency."""
+    return daily_revenue_from_values(purchases, purchase_values(lines))
+
+
+def merge_revenue_batch(purchases: DataFrame, values: DataFrame, batch_start, batch_end,
+                        target: str) -> None:
     """Merge one ingestion batch: recompute only the order dates it touches.
 
-    ``purchases`` holds everything ingested up to and including this batch;
-    the batch is the part ingested after the previous batch end.  Only the
-    partitions (order dates) of the batch's purchases are rewritten, with
-    dynamic partition overwrite, so replaying a batch changes nothing.
+    ``purchases`` may hold everything; the batch is the part ingested in
+    [batch_start, batch_end), and the recomputation sees everything ingested
+    before batch_end.  Only the partitions (order dates) the batch touches are
+    rewritten, with dynamic partition overwrite, so replaying a batch changes
+    nothing.
     """
     upto = purchases.filter(F.col("ingested_ts") < batch_end)
-    touched = (upto.filter(F.col("_batch_start") <= F.col("ingested_ts"))
+    touched = (upto.filter(F.col("ingested_ts") >= batch_start)
                .select(F.to_date("created_ts").alias("order_date")).distinct())
     affected = upto.join(touched, F.to_date("created_ts") == touched.order_date, "left_semi")
-    fresh = daily_revenue_for(affected.drop("_batch_start"), lines)
+    fresh = daily_revenue_from_values(affected, values)
     (fresh.repartition("order_date").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("order_date").parquet(target))
 
@@ -246,13 +257,15 @@ def incremental_revenue(purchases: DataFrame, lines: DataFrame, target: str,
      .write.mode("overwrite").partitionBy("order_date").parquet(target))
     if lo is None:
         return spark.read.parquet(target)
-    month = 0
+    # Line values per purchase are computed once; each batch only joins to them.
+    values = purchase_values(lines).checkpoint()
     first = dt.datetime(lo.year, lo.month, 1)
+    month = 0
     while True:
         begin = _add_months(first, month)
         end = _add_months(first, month + batch_months)
-        batch = purchases.withColumn("_batch_start", F.lit(begin).cast("timestamp_ntz"))
-        merge_revenue_batch(batch, lines, F.lit(end).cast("timestamp_ntz"), target)
+        merge_revenue_batch(purchases, values, F.lit(begin).cast("timestamp_ntz"),
+                            F.lit(end).cast("timestamp_ntz"), target)
         month += batch_months
         if end > hi:
             break
