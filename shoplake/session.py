@@ -27,6 +27,8 @@ DEFAULT_CONF = {
     # checkpointed incrementally, so per-key state may outgrow executor memory.
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    # Each micro-batch uploads only its changelog; snapshots are taken in the background.
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # A JSON key repeated within one object keeps its last value.
     "spark.sql.variant.allowDuplicateKeys": "true",
 }
