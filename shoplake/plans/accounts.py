@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shoplake.functions.cleaning import strip
 from shoplake.operators.graph import connected_components, damped_rank_single_link, follow_pointers
 from shoplake.operators.keys import first_per_key
+from shoplake.operators.sequence import neighbors
 from shoplake.sources.tables import Tables
 from shoplake.sources.warehouse import table_location
 
@@ -29,11 +30,14 @@ def shared_emails(accounts: DataFrame) -> DataFrame:
     """Accounts whose email, ignoring case and surrounding spaces, another account also holds."""
     a = (accounts.select("account_id", F.lower(strip("email")).alias("email_norm"))
          .filter(F.col("email_norm").isNotNull() & (F.col("email_norm") != "")))
-    w = Window.partitionBy("email_norm")
-    return (a.withColumn("keeper_id", F.min("account_id").over(w))
-            .withColumn("cluster_size", F.count(F.lit(1)).over(w))
-            .filter(F.col("cluster_size") > 1)
-            .select("account_id", "email_norm", "keeper_id", "cluster_size"))
+    # Cluster figures come from a map-side-combined aggregate, so even an email
+    # shared by a huge number of accounts is a few rows per task; joining them
+    # back leaves any hot email to adaptive skew-join splitting.
+    clusters = (a.groupBy("email_norm")
+                .agg(F.min("account_id").alias("keeper_id"), F.count(F.lit(1)).alias("cluster_size"))
+                .filter(F.col("cluster_size") > 1))
+    return a.join(clusters, "email_norm").select("account_id", "email_norm", "keeper_id",
+                                                 "cluster_size")
 
 
 def duplicate_accounts_by_email(spark: SparkSession, base: str) -> DataFrame:
@@ -124,8 +128,7 @@ def account_history(accounts: DataFrame, changes: DataFrame) -> DataFrame:
     """Validity-dated versions of every account from the snapshot and the change feed.
 
     Each version is open until the account's next event; a delete closes the
-    open version and starts none.  Versions are ordered per account with a
-    window: an account's history is a few rows, not a skewed key.
+    open version and starts none.
     """
     snap = accounts.select("account_id", F.lit(0).cast("long").alias("version_seq"),
                            F.col("updated_ts").alias("ts"), F.lit("S").alias("op"),
@@ -134,8 +137,10 @@ def account_history(accounts: DataFrame, changes: DataFrame) -> DataFrame:
         "account_id", F.col("change_seq").alias("version_seq"), F.col("changed_ts").alias("ts"),
         "op", "email", "country_code", "segment")
     events = snap.unionByName(feed)
-    w = Window.partitionBy("account_id").orderBy("ts", "version_seq")
-    return (events.withColumn("valid_to", F.lead("ts").over(w))
+    # The next event of the same account closes each version; the day-bucketed
+    # neighbour lookup keeps an account with a long history off a single task.
+    return (neighbors(events, "account_id", "ts", "version_seq", [])
+            .withColumnRenamed("next_ts", "valid_to")
             .filter(F.col("op") != "D")
             .select("account_id", "version_seq", "email", "country_code", "segment",
                     F.col("ts").alias("valid_from"), "valid_to",
