@@ -30,12 +30,9 @@ _QUOTED = f"""(SELECT p.*, upper(trim(p.currency)) AS cur,
 
 # ---------------------------------------------------------------- statistics
 
-def exact_percentiles(df: DataFrame, keys: list[str], value: str, ps: dict[str, float]) -> DataFrame:
-    """Exact percentiles with linear interpolation at position p x (n - 1).
-
-    Rows collapse to (group, value) counts first (map-side combined), and the
-    ordered pass runs over distinct values only, never over a group's rows.
-    """
+def _percentiles_by_distinct_values(df: DataFrame, keys: list[str], value: str,
+                                    ps: dict[str, float]) -> DataFrame:
+    """Exact percentiles from (group, value) counts and one ordered pass per group."""
     freq = df.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_c"))
     w = Window.partitionBy(*keys).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
     freq = (freq.withColumn("_end", F.sum("_c").over(w))
@@ -57,6 +54,69 @@ def exact_percentiles(df: DataFrame, keys: list[str], value: str, ps: dict[str,
     return out.select(*keys, *ps)
 
 
+def exact_percentiles(df: DataFrame, keys: list[str], value: str, ps: dict[str, float],
+                      accuracy: int = 10_000) -> DataFrame:
+    """Exact percentiles with linear interpolation at position p x (n - 1).
+
+    Approximate, then refine, so no task ever orders a whole group:
+
+    1. a mergeable percentile sketch per group (rank error at most n/accuracy)
+       brackets each target rank with two values;
+    2. one pass counts, per group, the rows below each bracket exactly and
+       keeps only the rows inside it (about 4n/accuracy rows);
+    3. those few candidates are ordered to read off the exact values at the
+       two neighbouring ranks.
+
+    Groups whose bracket fails the exact rank check (never expected) are
+    recomputed from their (value, count) table instead.
+    """
+    v = df.select(*keys, F.col(value).cast("double").alias("_v")).filter(F.col("_v").isNotNull())
+    eps = 2.0 / accuracy
+    names = list(ps)
+    probs = []
+    for p in ps.values():
+        probs += [max(0.0, p - eps), min(1.0, p + eps)]
+    sketch = v.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"),
+                                  F.percentile_approx("_v", probs, accuracy).alias("_q"))
+    rows = v.join(sketch, keys)
+    parts = []
+    for i, name in enumerate(names):
+        p = ps[name]
+        lo_b, hi_b = F.col("_q")[2 * i], F.col("_q")[2 * i + 1]
+        pos = F.lit(p) * (F.col("_n") - 1)
+        inside = (F.col("_v") >= lo_b) & (F.col("_v") <= hi_b)
+        below = (rows.groupBy(*keys).agg(F.count(F.when(F.col("_v") < lo_b, 1)).alias("_below"),
+                                         F.count(F.when(inside, 1)).alias("_inside"),
+                                         F.first("_n").alias("_n"))
+                 .withColumn("_lo", F.floor(F.lit(p) * (F.col("_n") - 1)))
+                 .withColumn("_hi", F.ceil(F.lit(p) * (F.col("_n") - 1)))
+                 .withColumn("_ok", (F.col("_below") <= F.col("_lo"))
+                             & (F.col("_below") + F.col("_inside") > F.col("_hi"))))
+        cands = rows.filter(inside).select(*keys, "_v", pos.alias("_pos"))
+        w = Window.partitionBy(*keys).orderBy("_v")
+        ranked = (cands.withColumn("_r", F.row_number().over(w) - 1)
+                  .join(below.select(*keys, "_below", "_ok"), keys)
+                  .withColumn("_rank", F.col("_r") + F.col("_below")))
+        picked = ranked.groupBy(*keys).agg(
+            F.max(F.when(F.col("_rank") == F.floor("_pos"), F.col("_v"))).alias("_a"),
+            F.max(F.when(F.col("_rank") == F.ceil("_pos"), F.col("_v"))).alias("_b"),
+            F.max(F.col("_pos") - F.floor("_pos")).alias("_f"),
+            F.min(F.col("_ok").cast("int")).alias("_ok"))
+        parts.append(picked.select(*keys, (F.col("_a") + (F.col("_b") - F.col("_a")) * F.col("_f"))
+                                   .alias(name), (F.col("_ok") == 1).alias(f"_ok_{name}")))
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.join(part, keys, "full")
+    all_ok = F.lit(True)
+    for name in names:
+        all_ok = all_ok & F.coalesce(F.col(f"_ok_{name}"), F.lit(False))
+    good = out.filter(all_ok).select(*keys, *names)
+    groups = v.select(*keys).distinct()
+    redo = groups.join(good.select(*keys), keys, "left_anti")
+    fallback = _percentiles_by_distinct_values(v.join(redo, keys, "left_semi"), keys, "_v", ps)
+    return good.unionByName(fallback)
+
+
 TOTALS_BY_CURRENCY_SQL = f"""
 WITH p AS (SELECT purchase_id, upper(trim(currency)) AS currency, CAST(stated_total AS DOUBLE) AS t
            FROM {_P} x WHERE currency IS NOT NULL),

@@ -8,6 +8,7 @@ import datetime as dt
 import random
 
 import numpy as np
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -200,3 +201,15 @@ def test_global_ntile_matches_window(spark):
     got = global_ntile(df, [F.col("v").desc(), F.col("id").asc()], 5, "t").select("id", "t")
     want = df.select("id", F.ntile(5).over(Window.orderBy(F.col("v").desc(), "id")).alias("t"))
     assert sorted(got.collect()) == sorted(want.collect())
+
+
+def test_exact_percentiles_stay_exact_with_a_coarse_sketch(spark):
+    rng = random.Random(21)
+    rows = [("g" if i % 3 else "h", float(rng.randint(0, 100000))) for i in range(6000)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    got = {r.g: (r.p50, r.p90) for r in
+           exact_percentiles(df, ["g"], "v", {"p50": 0.5, "p90": 0.9}, accuracy=50).collect()}
+    for g in "gh":
+        vals = [v for gg, v in rows if gg == g]
+        assert got[g] == pytest.approx((float(np.percentile(vals, 50)), float(np.percentile(vals, 90))),
+                                       rel=1e-12)
