@@ -34,6 +34,23 @@ DEFAULT_CONF = {
 }
 
 
+# Settings the jobs' results depend on; all can be set on a running session.
+RUNTIME_CONF = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.variant.allowDuplicateKeys": "true",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+def apply_runtime_conf(spark: SparkSession) -> None:
+    """Pin the settings results depend on, whoever built the session."""
+    for key, value in RUNTIME_CONF.items():
+        if spark.conf.get(key, None) != value:
+            spark.conf.set(key, value)
+
+
 def build_session(master: str | None = None, app_name: str = "shoplake",
                   shuffle_partitions: int | None = None,
                   extra: dict | None = None) -> SparkSession:

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from shoplake.session import apply_runtime_conf
+
 _NTZ = T.TimestampNTZType()
 
 
@@ -86,7 +88,13 @@ def table_path(base: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, base: str, name: str, declared: bool = False) -> DataFrame:
-    """Read one table; with ``declared`` the library's schema is enforced."""
+    """Read one table; with ``declared`` the library's schema is enforced.
+
+    Reading also pins the session settings the jobs' results depend on (UTC
+    for zone-free timestamps, last-wins JSON keys), so a session built
+    elsewhere computes the same results.
+    """
+    apply_runtime_conf(spark)
     reader = spark.read
     if declared:
         reader = reader.schema(SCHEMAS[name])
