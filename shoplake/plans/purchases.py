@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from shoplake.functions.cleaning import line_value, upper_code
 from shoplake.operators.asof import asof_bucketed
 from shoplake.operators.grouped import pandas_group_aggregate
-from shoplake.operators.ranking import ntile_of, rank_within
+from shoplake.operators.ranking import ntile_of, positions, rank_within
 from shoplake.operators.sequence import running_sum
 from shoplake.plans.common import (
     HOME_CURRENCY, booked_purchases, distinct_lines, distinct_purchases, with_usd_quote)
@@ -774,22 +774,11 @@ FROM a
 def global_ntile(df: DataFrame, order: list, tiles: int, out: str) -> DataFrame:
     """``ntile`` over the whole table without moving every row to one task.
 
-    The table is range-partitioned by the order (a sampled, parallel sort);
-    each row's global position is its position inside its partition plus the
-    sizes of the partitions before it, a per-partition count of a few rows.
+    Each row's global position comes from range-partitioned positions (see
+    :func:`shoplake.operators.ranking.positions`) with no grouping key.
     """
-    # Materialized once, so every later use sees the same range boundaries.
-    sorted_df = (df.repartitionByRange(*order).withColumn("_part", F.spark_partition_id())
-                 .checkpoint())
-    w = Window.partitionBy("_part").orderBy(*order)
-    sorted_df = sorted_df.withColumn("_pos", F.row_number().over(w))
-    sizes = sorted_df.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
-    offsets = sizes.withColumn("_offset", F.coalesce(F.sum("_size").over(
-        Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-    n = sizes.agg(F.sum("_size")).scalar()
-    j = sorted_df.join(F.broadcast(offsets.select("_part", "_offset")), "_part")
-    return j.withColumn(out, ntile_of(F.col("_pos") + F.col("_offset"), n, tiles)).drop(
-        "_part", "_pos", "_offset")
+    placed = positions(df, [], order, "_pos", "_total")
+    return placed.withColumn(out, ntile_of(F.col("_pos"), F.col("_total"), tiles)).drop("_pos", "_total")
 
 
 def rfm(purchases: DataFrame, rates: DataFrame, as_of: str = "2026-07-01") -> DataFrame:
