@@ -205,24 +205,32 @@ FROM e d GROUP BY d.day
 
 
 def daily_funnel(app_events: DataFrame) -> DataFrame:
-    """Devices per day reaching view, then cart, then checkout, then purchase, in order."""
+    """Devices per day reaching view, then cart, then checkout, then purchase, in order.
+
+    Each stage is the first event of its type after the previous stage, found
+    with aggregates and joins only: the first view per (device, day) is a
+    map-side-combined minimum, and each later stage joins its events to the
+    previous stage (one row per device and day) and takes the first one after
+    it.  A device with a huge day is never ordered in a single task.
+    """
     ev = (events_once(app_events, ["device_id", "event_ts", "event_type"])
           .filter(F.col("event_ts").isNotNull())
-          .withColumn("day", F.to_date("event_ts")))
-    w = (Window.partitionBy("device_id", "day").orderBy("event_ts", "event_id")
-         .rowsBetween(Window.unboundedPreceding, -1))
-    t = F.col("event_type")
-    # Each step counts only after the previous step has happened earlier in the day.
-    ev = ev.withColumn("_v", t == "view")
-    ev = ev.withColumn("_a", (t == "add_to_cart") & F.coalesce(F.max("_v").over(w), F.lit(False)))
-    ev = ev.withColumn("_c", (t == "checkout") & F.coalesce(F.max("_a").over(w), F.lit(False)))
-    ev = ev.withColumn("_p", (t == "purchase") & F.coalesce(F.max("_c").over(w), F.lit(False)))
-    per_device = ev.groupBy("day", "device_id").agg(
-        *[F.max(f"_{s}").cast("int").alias(s) for s in "vacp"])
-    return per_device.groupBy("day").agg(
-        F.count(F.lit(1)).alias("devices"),
-        F.sum("v").cast("bigint").alias("viewers"), F.sum("a").cast("bigint").alias("carters"),
-        F.sum("c").cast("bigint").alias("checkouts"), F.sum("p").cast("bigint").alias("buyers"))
+          .select("device_id", F.to_date("event_ts").alias("day"), "event_type",
+                  F.struct("event_ts", "event_id").alias("_at")))
+    keys = ["device_id", "day"]
+    stage = (ev.filter(F.col("event_type") == "view").groupBy(*keys)
+             .agg(F.min("_at").alias("_prev")))
+    reached = {"viewers": stage}
+    for name, event_type in (("carters", "add_to_cart"), ("checkouts", "checkout"),
+                             ("buyers", "purchase")):
+        stage = (ev.filter(F.col("event_type") == event_type).join(stage, keys)
+                 .filter(F.col("_at") > F.col("_prev"))
+                 .groupBy(*keys).agg(F.min("_at").alias("_prev")))
+        reached[name] = stage
+    days = ev.groupBy("day").agg(F.count_distinct("device_id").alias("devices"))
+    for name, devices in reached.items():
+        days = days.join(devices.groupBy("day").agg(F.count(F.lit(1)).alias(name)), "day", "left")
+    return days.select("day", "devices", *[F.coalesce(F.col(n), F.lit(0)).alias(n) for n in reached])
 
 
 def conversion_funnel(spark: SparkSession, base: str) -> DataFrame:
