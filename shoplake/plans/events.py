@@ -540,8 +540,10 @@ FROM e GROUP BY 1
 def late_arrivals(app_events: DataFrame) -> DataFrame:
     """Per receive date: rows, redeliveries, undated, late and early rows, worst lag."""
     ev = app_events.select("event_id", "event_ts", "received_ts")
-    first = F.min("received_ts").over(Window.partitionBy("event_id"))
-    ev = ev.withColumn("_redelivered", F.col("received_ts") > first)
+    # First receive time per event: a map-side-combined aggregate joined back,
+    # so even an event delivered a huge number of times is no single-task group.
+    first = ev.groupBy("event_id").agg(F.min("received_ts").alias("_first"))
+    ev = ev.join(first, "event_id").withColumn("_redelivered", F.col("received_ts") > F.col("_first"))
     lag_us = micros_between("received_ts", "event_ts")
     hour = F.expr("INTERVAL 1 HOUR")
     return ev.groupBy(F.to_date("received_ts").alias("receive_date")).agg(
