@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -121,8 +121,8 @@ def parse_partner_lines(feed: DataFrame, products: DataFrame) -> DataFrame:
     """Typed order rows from partner CSV lines, each failing line with its first reason.
 
     Fields are split with one regular expression per line (JVM-side, no
-    Python), then validated in a fixed order; resent orders are found with a
-    window per order_ref over the lines that passed every other check.
+    Python), then validated in a fixed order; resent orders are the good
+    lines that are not the first good line of their order_ref.
     """
     line = F.regexp_replace(F.regexp_replace("line", "^\ufeff", ""), "\r$", "")
     rows = (feed.select("file_name", "line_no", line.alias("line"))
@@ -145,14 +145,16 @@ def parse_partner_lines(feed: DataFrame, products: DataFrame) -> DataFrame:
     reason = (F.when(n != 8, "field_count").when(~qty_ok, "qty").when(~price_ok, "unit_price")
               .when(~at_ok, "ordered_at").when(~cur_ok, "currency")
               .when(F.col("_sku_known").isNull(), "sku"))
-    rows = rows.withColumn("reason", reason)
-    # Good lines are ranked among themselves; a later good line with the same ref is a resend.
+    rows = rows.withColumn("reason", reason).withColumn("_ref", get(0))
+    # A good line is a resend when an earlier good line (by file, then line)
+    # carries the same order_ref.  The first good line per ref is a
+    # map-side-combined minimum, so a ref resent many times is no hot group.
     good = F.col("reason").isNull()
-    rank_good = F.sum(good.cast("int")).over(
-        Window.partitionBy(get(0)).orderBy("file_name", "line_no")
-        .rowsBetween(Window.unboundedPreceding, -1))
-    rows = rows.withColumn("reason", F.when(good & (F.coalesce(rank_good, F.lit(0)) > 0), "duplicate")
-                           .otherwise(F.col("reason")))
+    first = (rows.filter(good).groupBy("_ref")
+             .agg(F.min(F.struct("file_name", "line_no")).alias("_first")))
+    rows = rows.join(first, "_ref", "left")
+    resend = good & (F.struct("file_name", "line_no") != F.col("_first"))
+    rows = rows.withColumn("reason", F.when(resend, "duplicate").otherwise(F.col("reason")))
     keep = F.col("reason").isNull() | (F.col("reason") == "duplicate")
     typed = lambda c: F.when(keep, c)
     return rows.select(
