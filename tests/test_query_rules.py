@@ -327,9 +327,11 @@ def test_incremental_batches_equal_full_recompute(spark, medium):
     assert sorted(built.collect()) == sorted(full.select(*built.columns).collect())
 
 
-def test_referral_chains_match_python(spark, medium):
-    accs = {a["account_id"]: a["referrer_id"] for a in _table(medium, "accounts")}
-    got = {r.account_id: (r.root_id, r.depth, r.broken) for r in accounts.referral_depth(spark, medium).collect()}
+@pytest.mark.parametrize("scale", SCALES)
+def test_referral_chains_match_python(spark, scale):
+    base = sf_dir(scale)
+    accs = {a["account_id"]: a["referrer_id"] for a in _table(base, "accounts")}
+    got = {r.account_id: (r.root_id, r.depth, r.broken) for r in accounts.referral_depth(spark, base).collect()}
     for a in accs:
         seen, cur, depth = {a}, a, 0
         while True:
@@ -345,8 +347,10 @@ def test_referral_chains_match_python(spark, medium):
         assert got[a] == want
 
 
-def test_identity_clusters_match_union_find(spark, medium):
-    pairs = {(e["account_id"], e["device_id"]) for e in _table(medium, "app_events")
+@pytest.mark.parametrize("scale", SCALES)
+def test_identity_clusters_match_union_find(spark, scale):
+    base = sf_dir(scale)
+    pairs = {(e["account_id"], e["device_id"]) for e in _table(base, "app_events")
              if e["account_id"] is not None}
     parent = {}
 
@@ -370,13 +374,15 @@ def test_identity_clusters_match_union_find(spark, medium):
         for a in accs_:
             want[a] = (min(accs_), len(accs_), len(devs))
     got = {r.account_id: (r.component_id, r.accounts, r.devices)
-           for r in accounts.device_account_components(spark, medium).collect()}
+           for r in accounts.device_account_components(spark, base).collect()}
     assert got == want
 
 
-def test_category_rollup_sums_children(spark, medium):
-    rows = {r.category_id: r for r in catalog.category_revenue_rollup(spark, medium).collect()}
-    cats = _table(medium, "categories")
+@pytest.mark.parametrize("scale", SCALES)
+def test_category_rollup_sums_children(spark, scale):
+    base = sf_dir(scale)
+    rows = {r.category_id: r for r in catalog.category_revenue_rollup(spark, base).collect()}
+    cats = _table(base, "categories")
     children = defaultdict(list)
     for c in cats:
         if c["parent_id"] in rows:
@@ -449,3 +455,24 @@ def test_pivot_unpivots_back_to_long_counts(spark, scale):
                    if e["account_id"] is not None
                    and e["event_type"].strip().lower() in events.PIVOT_TYPES)
     assert got == dict(want)
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_influence_ranks_match_power_iteration(spark, scale):
+    base = sf_dir(scale)
+    accs = {a["account_id"]: a["referrer_id"] for a in _table(base, "accounts")}
+    ids = sorted(accs)
+    index = {a: i for i, a in enumerate(ids)}
+    n = len(ids)
+    target = [index.get(accs[a]) for a in ids]
+    r = np.full(n, 1.0 / n)
+    for _ in range(400):
+        dangling = sum(r[i] for i in range(n) if target[i] is None)
+        nxt = np.full(n, 0.15 / n + 0.85 * dangling / n)
+        np.add.at(nxt, [t for t in target if t is not None],
+                  0.85 * np.array([r[i] for i in range(n) if target[i] is not None]))
+        r = nxt
+    got = {row.account_id: row.rank for row in accounts.referral_influence_rank(spark, base).collect()}
+    assert set(got) == set(ids)
+    for a in ids:
+        assert abs(got[a] - r[index[a]]) <= 1e-6 * r[index[a]]
