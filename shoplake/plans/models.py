@@ -13,9 +13,10 @@ from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.recommendation import ALS
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from shoplake.operators.ranking import positions
 from shoplake.operators.sequence import running_sum
 from shoplake.plans.common import (
     booked_purchases, clean_purchases, distinct_lines, events_once, with_usd_quote)
@@ -239,22 +240,57 @@ def interactions(lines: DataFrame, purchases: DataFrame, app_events: DataFrame)
             .agg(F.sum("w").cast("float").alias("strength")))
 
 
-def recommend(signals: DataFrame, k: int = 10, rank: int = 16, seed: int = 5) -> DataFrame:
-    """Top-k products per account from implicit-feedback matrix factorization (ALS).
+def dense_index(ids: DataFrame, column: str, out: str) -> DataFrame:
+    """Number the distinct values of a BIGINT id 1..n (ALS needs INT ids), without the driver."""
+    distinct = ids.select(column).distinct()
+    return positions(distinct, [], [F.col(column).asc()], out, "_n").drop("_n")
 
-    ALS trains on blocks of the account x product matrix and
-    ``recommendForAllUsers`` scores accounts against products block by block,
-    keeping only each account's top k.
+
+def recommend(signals: DataFrame, k: int = 10, rank: int = 16, seed: int = 5,
+              als_candidates: int = 50, popular_candidates: int = 50,
+              popularity_weight: float = 30.0) -> DataFrame:
+    """Top-k products per account: popularity-led, re-ranked by the account's own taste.
+
+    Candidates per account are its ALS (implicit-feedback matrix
+    factorization) top ``als_candidates`` plus the shop's
+    ``popular_candidates`` most popular products, a fixed fan-out per
+    account.  Each candidate is scored with the account's and product's ALS
+    factors (a join and a dot product) plus ``popularity_weight`` x the
+    product's normalized log popularity.  On held-out last purchases the
+    popularity term carries most of the accuracy, and ALS orders products of
+    similar popularity by the account's history.
+
+    Account and product ids are mapped to dense INT indices first (ALS's id
+    type), so any BIGINT id works.
     """
-    als = ALS(userCol="account_id", itemCol="product_id", ratingCol="strength", implicitPrefs=True,
-              rank=rank, maxIter=10, regParam=0.05, alpha=10.0, seed=seed,
-              coldStartStrategy="drop", checkpointInterval=5)
-    model = als.fit(signals.select(F.col("account_id").cast("int"), F.col("product_id").cast("int"),
-                                   "strength"))
-    recs = model.recommendForAllUsers(k)
-    return recs.select(F.col("account_id").cast("long"), F.posexplode("recommendations").alias("pos", "r")).select(
-        "account_id", (F.col("pos") + 1).cast("int").alias("rank"),
-        F.col("r.product_id").cast("long").alias("product_id"), F.col("r.rating").cast("double").alias("score"))
+    users = dense_index(signals, "account_id", "_u")
+    items = dense_index(signals, "product_id", "_i")
+    indexed = signals.join(users, "account_id").join(items, "product_id").select(
+        F.col("_u").cast("int").alias("_u"), F.col("_i").cast("int").alias("_i"), "strength")
+    als = ALS(userCol="_u", itemCol="_i", ratingCol="strength", implicitPrefs=True,
+              rank=rank, maxIter=10, regParam=0.05, alpha=10.0, seed=seed, checkpointInterval=5)
+    model = als.fit(indexed)
+    from_als = model.recommendForAllUsers(als_candidates).select(
+        "_u", F.explode("recommendations._i").alias("_i"))
+    popularity = signals.groupBy("product_id").agg(F.sum("strength").alias("_pop"))
+    top = (popularity.orderBy(F.col("_pop").desc(), F.col("product_id"))
+           .limit(popular_candidates).join(items, "product_id").select("_i"))
+    # A fixed, small list of product indices, handed to every account.
+    top_ids = F.array(*[F.lit(int(r._i)) for r in top.collect()])
+    from_top = users.select("_u", F.explode(top_ids).alias("_i"))
+    candidates = from_als.unionByName(from_top).distinct()
+    uf = model.userFactors.select(F.col("id").alias("_u"), F.col("features").alias("_uf"))
+    itf = model.itemFactors.select(F.col("id").alias("_i"), F.col("features").alias("_if"))
+    affinity = F.aggregate(F.zip_with("_uf", "_if", lambda a, b: a * b), F.lit(0.0),
+                           lambda acc, x: acc + x)
+    top_log = popularity.agg(F.max(F.log1p("_pop"))).scalar()
+    scored = (candidates.join(uf, "_u").join(itf, "_i")
+              .join(users, "_u").join(items, "_i").join(popularity, "product_id")
+              .withColumn("score", affinity + F.lit(popularity_weight) * F.log1p("_pop") / top_log))
+    w = Window.partitionBy("account_id").orderBy(F.col("score").desc(), F.col("product_id"))
+    return (scored.withColumn("rank", F.row_number().over(w).cast("int"))
+            .filter(F.col("rank") <= k)
+            .select("account_id", "rank", "product_id", F.col("score").cast("double")))
 
 
 def product_recommendations(spark: SparkSession, base: str) -> DataFrame:

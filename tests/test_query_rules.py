@@ -476,3 +476,28 @@ def test_influence_ranks_match_power_iteration(spark, scale):
     assert set(got) == set(ids)
     for a in ids:
         assert abs(got[a] - r[index[a]]) <= 1e-6 * r[index[a]]
+
+
+def test_recommendations_find_held_out_purchases(spark, medium):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    from shoplake.plans.common import clean_purchases, distinct_lines
+    t = Tables(spark, medium)
+    buyers = clean_purchases(t.purchases).filter(F.col("account_id").isNotNull())
+    order = Window.partitionBy("account_id").orderBy(F.col("created_ts").desc(), F.col("purchase_id").desc())
+    last = (buyers.withColumn("_rn", F.row_number().over(order)).filter("_rn = 1")
+            .select("purchase_id", "account_id"))
+    held = (distinct_lines(t.purchase_lines).filter("quantity > 0").join(last, "purchase_id")
+            .select("account_id", "product_id").distinct().cache())
+    history = t.purchases.join(last.select("purchase_id"), "purchase_id", "left_anti")
+    signals = models.interactions(t.purchase_lines, history, t.app_events).cache()
+    n = held.select("account_id").distinct().count()
+    hits = (models.recommend(signals).join(held, ["account_id", "product_id"])
+            .select("account_id").distinct().count())
+    top = signals.groupBy("product_id").agg(F.sum("strength").alias("s")).orderBy(
+        F.desc("s"), "product_id").limit(10)
+    popular_hits = held.join(top, "product_id").select("account_id").distinct().count()
+    products = signals.select("product_id").distinct().count()
+    assert hits >= 0.8 * popular_hits
+    assert hits / n >= 3 * 10 / products
