@@ -1,0 +1 @@
+"""shoplake: batch and streaming data jobs for an online shop, built on PySpark."""

@@ -1 +1 @@
-"""functions"""
+"""Column expressions for cleaning codes, money, times and text."""

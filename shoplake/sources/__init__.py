@@ -1 +1 @@
-"""sources"""
+"""Table loading with declared schemas and locations for written tables."""

@@ -1 +1 @@
-"""streaming"""
+"""Structured Streaming jobs over the event stream, their sinks and a file-drop replay."""
