@@ -622,6 +622,17 @@ def fn_json_map(spark: SparkSession, base: str) -> DataFrame:
     return json_properties(Tables(spark, base).app_events)
 
 
+AGENT_CLIENTS_SQL = """
+SELECT user_agent,
+       CASE WHEN starts_with(user_agent, 'shopapp-ios/') THEN 'ios_app'
+            WHEN starts_with(user_agent, 'shopapp-android/') THEN 'android_app'
+            WHEN contains(lower(user_agent), '+http') THEN 'bot'
+            ELSE 'browser' END AS client,
+       count(*) AS rows
+FROM app_events GROUP BY user_agent
+"""
+
+
 def _classify_user_agent(agents: pd.Series) -> pd.Series:
     lowered = agents.str.lower()
     out = agents.copy()

@@ -501,3 +501,32 @@ def test_recommendations_find_held_out_purchases(spark, medium):
     products = signals.select("product_id").distinct().count()
     assert hits >= 0.8 * popular_hits
     assert hits / n >= 3 * 10 / products
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_embedding_neighbors_match_numpy(spark, scale):
+    base = sf_dir(scale)
+    rows = [r for r in _table(base, "embeddings")
+            if r["embedding"] and all(x is not None for x in r["embedding"])
+            and any(x != 0 for x in r["embedding"])]
+    by_dims = defaultdict(list)
+    for r in rows:
+        by_dims[len(r["embedding"])].append(r)
+    want = {}
+    for group in by_dims.values():
+        ids = np.array([r["vec_id"] for r in group])
+        m = np.array([r["embedding"] for r in group], dtype=np.float64)
+        m /= np.linalg.norm(m, axis=1, keepdims=True)
+        sims = m @ m.T
+        for i, vid in enumerate(ids):
+            order = sorted((j for j in range(len(ids)) if j != i), key=lambda j: (-sims[i, j], ids[j]))
+            for pos, j in enumerate(order[:5]):
+                want[(int(vid), pos + 1)] = (int(ids[j]), sims[i, j])
+    got = {(r.vec_id, r.position): (r.neighbor_id, r.cosine)
+           for r in catalog.embedding_neighbors(spark, base).collect()}
+    assert set(got) == set(want)
+    for key, (nid, cos) in want.items():
+        got_id, got_cos = got[key]
+        assert abs(got_cos - cos) < 1e-9
+        # A different neighbour is only acceptable where two cosines tie.
+        assert got_id == nid or abs(got_cos - cos) < 1e-12

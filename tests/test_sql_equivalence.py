@@ -21,6 +21,7 @@ CASES = {
     "reconcile_purchase_events": (ev.event_purchase_reconciliation, ev.RECONCILIATION_SQL),
     "late_arrivals": (ev.late_arrival_report, ev.LATE_ARRIVALS_SQL),
     "purchase_events_between": (ev.scan_parquet, ev.PURCHASE_EVENTS_JANUARY_SQL),
+    "agent_clients": (ev.udf_scalar, ev.AGENT_CLIENTS_SQL),
     "totals_by_currency": (pu.agg_statistics, pu.TOTALS_BY_CURRENCY_SQL),
     "channel_country_cube": (pu.agg_subtotals, pu.CHANNEL_COUNTRY_CUBE_SQL),
     "purchase_ranks": (pu.window_rank, pu.PURCHASE_RANKS_SQL),
