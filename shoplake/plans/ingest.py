@@ -296,23 +296,23 @@ def nightly_run(spark: SparkSession, base: str) -> DataFrame:
     """
     raw = Tables(spark, base, declared=True)
     report = []
-    purchases = write_purchases(raw.purchases, table_location(spark, base, "purchases"))
+    purchases = write_purchases(raw.purchases, table_location(spark, base, "nightly/purchases"))
     report.append(("ingest_purchases", "purchases", purchases.count()))
     clean, quarantine = write_lines(raw.purchase_lines, purchases,
-                                    table_location(spark, base, "lines_clean"),
-                                    table_location(spark, base, "lines_quarantine"))
+                                    table_location(spark, base, "nightly/lines_clean"),
+                                    table_location(spark, base, "nightly/lines_quarantine"))
     report.append(("ingest_purchase_lines", "lines_clean", clean.count()))
     report.append(("ingest_purchase_lines", "lines_quarantine", quarantine.count()))
-    accounts_target = table_location(spark, base, "accounts")
+    accounts_target = table_location(spark, base, "nightly/accounts")
     merge_changes(raw.accounts, raw.account_changes).write.mode("overwrite").parquet(accounts_target)
     report.append(("merge_account_changes", "accounts", spark.read.parquet(accounts_target).count()))
     orders, rejected = write_partner_orders(raw.partner_feed, raw.products,
-                                            table_location(spark, base, "partner_orders"),
-                                            table_location(spark, base, "partner_quarantine"))
+                                            table_location(spark, base, "nightly/partner_orders"),
+                                            table_location(spark, base, "nightly/partner_quarantine"))
     report.append(("ingest_partner_feed", "partner_orders", orders.count()))
     report.append(("ingest_partner_feed", "partner_quarantine", rejected.count()))
     revenue = incremental_revenue(raw.purchases, raw.purchase_lines,
-                                  table_location(spark, base, "daily_revenue"))
+                                  table_location(spark, base, "nightly/daily_revenue"))
     report.append(("incremental_daily_revenue", "daily_revenue", revenue.count()))
     return spark.createDataFrame(report, "job string, target string, rows bigint")
 
