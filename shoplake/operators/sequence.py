@@ -60,20 +60,32 @@ def neighbors(df: DataFrame, key: str | Sequence[str], ts: str, tiebreak: str, c
     return out.drop("_is_first", "_is_last", "_prev_piece", "_next_piece", BUCKET)
 
 
-def running_sum(df: DataFrame, key: str | Sequence[str], ts: str, tiebreak: str, value: str, out: str,
+def running_sum(df: DataFrame, key: str | Sequence[str], ts: str, tiebreak: str,
+                value: str | Sequence[str], out: str | Sequence[str],
                 bucket: Column | None = None) -> DataFrame:
-    """Add ``out`` = running sum of ``value`` along each key in (ts, tiebreak) order."""
+    """Add running sums of ``value`` columns along each key in (ts, tiebreak) order.
+
+    Several values can be summed in one pass: give lists of equal length for
+    ``value`` and ``out``.
+    """
     keys = _keys(key)
+    values = [value] if isinstance(value, str) else list(value)
+    outs = [out] if isinstance(out, str) else list(out)
     df = _with_bucket(df, ts, bucket)
     w = (Window.partitionBy(*keys, BUCKET).orderBy(ts, tiebreak)
          .rowsBetween(Window.unboundedPreceding, 0))
-    df = df.withColumn("_in_piece", F.sum(value).over(w))
-    totals = df.groupBy(*keys, BUCKET).agg(F.sum(value).alias("_piece_total"))
+    for i, v in enumerate(values):
+        df = df.withColumn(f"_in_piece{i}", F.sum(v).over(w))
+    totals = df.groupBy(*keys, BUCKET).agg(*[F.sum(v).alias(f"_piece{i}") for i, v in enumerate(values)])
     wk = Window.partitionBy(*keys).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
-    totals = totals.withColumn("_before", F.coalesce(F.sum("_piece_total").over(wk), F.lit(0)))
-    return (df.join(totals.select(*keys, BUCKET, "_before"), [*keys, BUCKET], "left")
-            .withColumn(out, F.col("_before") + F.col("_in_piece"))
-            .drop("_in_piece", "_before", BUCKET))
+    for i in range(len(values)):
+        totals = totals.withColumn(f"_before{i}", F.coalesce(F.sum(f"_piece{i}").over(wk), F.lit(0)))
+    out_df = df.join(totals.select(*keys, BUCKET, *[f"_before{i}" for i in range(len(values))]),
+                     [*keys, BUCKET], "left")
+    for i, o in enumerate(outs):
+        out_df = out_df.withColumn(o, F.col(f"_before{i}") + F.col(f"_in_piece{i}"))
+    return out_df.drop(*[f"_in_piece{i}" for i in range(len(values))],
+                       *[f"_before{i}" for i in range(len(values))], BUCKET)
 
 
 def sessionize(df: DataFrame, key: str | Sequence[str], ts: str, tiebreak: str, gap_seconds: int,

@@ -227,8 +227,8 @@ def running_totals(purchases: DataFrame, trail_days: int = 30) -> DataFrame:
          .filter(F.col("account_id").isNotNull() & F.col("currency").isNotNull())
          .withColumn("_one", F.lit(1))
          .withColumn("_key", F.struct("account_id", "currency")))
-    p = running_sum(p, "_key", "created_ts", "purchase_id", "_one", "run_count")
-    p = running_sum(p, "_key", "created_ts", "purchase_id", "stated_total", "run_total")
+    p = running_sum(p, "_key", "created_ts", "purchase_id", ["_one", "stated_total"],
+                    ["run_count", "run_total"])
     # Prefix including every purchase at the same instant: the group's value at its last row.
     at_instant = (p.groupBy("_key", "created_ts")
                   .agg(F.max_by("run_total", "purchase_id").alias("_upto"),
