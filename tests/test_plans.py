@@ -42,3 +42,18 @@ def test_account_neighbours_never_order_a_whole_account(spark, medium):
         # Per-account windows run within one day, or over the per-day summary.
         if "account_id" in partition_keys:
             assert "_bucket" in partition_keys or order.startswith("_bucket")
+
+
+def test_broadcast_only_under_the_size_limit(spark):
+    from shoplake.operators.keys import bounded_broadcast
+    big = spark.range(1000).withColumnRenamed("id", "k")
+    small = spark.range(10).withColumnRenamed("id", "k")
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        under = _plan(big.join(bounded_broadcast(small, max_rows=10), "k"))
+        over = _plan(big.join(bounded_broadcast(small, max_rows=5), "k"))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+    assert "BroadcastExchange" in under
+    assert "BroadcastExchange" not in over
