@@ -266,6 +266,23 @@ def test_late_data_counts_within_bounds(spark, scale):
         assert n == 0 or key in got
 
 
+def test_late_data_closed_windows_are_final(spark, medium):
+    import tempfile
+    from shoplake.sources.tables import read_table
+    from shoplake.streaming.replay import replay
+    from shoplake.streaming.sinks import read_latest
+    root = tempfile.mkdtemp(prefix="late-")
+    replay(spark, read_table(spark, medium, "app_events", declared=True), "received_ts",
+           f"{root}/landing", lambda src: jobs.watermarked_counts(src, f"{root}/out", f"{root}/ckpt"))
+    cols = ["window_start", "event_type", "rows"]
+    final = {(r[0], r[1]): r[2] for r in read_latest(spark, f"{root}/out", cols[:2], cols).collect()}
+    closed = spark.read.parquet(f"{root}/out_closed").select(*cols).collect()
+    assert closed
+    assert len({(r[0], r[1]) for r in closed}) == len(closed)
+    for r in closed:
+        assert final[(r[0], r[1])] == r[2]
+
+
 @pytest.mark.parametrize("scale", SCALES)
 def test_quality_profile_matches_pandas(spark, scale):
     base = sf_dir(scale)
