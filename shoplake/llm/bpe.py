@@ -31,6 +31,7 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoplake.llm.memo import Memo
 from shoplake.sources.tables import read_table
 
 VOCABULARY_FILE = "word_bpe_49k.json"
@@ -57,28 +58,6 @@ def _byte_letters() -> dict[str, int]:
     return letters
 
 
-class _Memo(dict):
-    """A dict that computes missing values and forgets those unused for long.
-
-    Once full it becomes the older of two generations; values found there move back, so
-    what is in use survives.  It never holds more than twice ``limit`` values.
-    """
-
-    def __init__(self, compute, limit: int):
-        super().__init__()
-        self.compute, self.limit, self.older = compute, limit, {}
-
-    def __missing__(self, key):
-        value = self.older.get(key)
-        if value is None:
-            value = self.compute(key)
-        if len(self) >= self.limit:
-            self.older = dict(self)
-            self.clear()
-        self[key] = value
-        return value
-
-
 class BytePairCodec:
     """Encoder and decoder for one vocabulary of byte pairs with word ends.
 
@@ -116,9 +95,9 @@ class BytePairCodec:
         self.buffer = np.frombuffer(b"".join(pieces), dtype=np.uint8)
         self.offsets = np.concatenate([[0], np.cumsum([len(p) for p in pieces])]).astype(np.int64)
 
-        self._pairs = _Memo(self._compatible, 1_000_000)
-        self._words = _Memo(self._encode_word, remembered_words)
-        self._chunks = _Memo(self._encode_chunk, remembered_words)
+        self._pairs = Memo(self._compatible, 1_000_000)
+        self._words = Memo(self._encode_word, remembered_words)
+        self._chunks = Memo(self._encode_chunk, remembered_words)
         self._pattern = regex.compile(WORD_PATTERN)
 
     @staticmethod
