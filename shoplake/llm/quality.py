@@ -17,6 +17,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoplake.llm.columns import let
 from shoplake.llm.storage import materialize
 from shoplake.sources.tables import read_table
 
@@ -40,11 +41,6 @@ RULES = (
 )
 
 
-def _let(value: Column, body) -> Column:
-    """``body`` of a value that is computed once, however often the body uses it."""
-    return F.transform(F.array(value), body)[0]
-
-
 def repeated_window_words(words: Column, window: int = WINDOW) -> Column:
     """How many words lie in ``window``-word stretches found twice or more in ``words``."""
 
@@ -69,10 +65,10 @@ def repeated_window_words(words: Column, window: int = WINDOW) -> Column:
     def count(hs: Column) -> Column:
         placed = F.transform(hs, lambda h, i: F.struct(h.alias("h"), i.alias("i")))
         return (F.when(F.size(F.array_distinct(hs)) == F.size(hs), F.lit(0).cast("long"))
-                .otherwise(covered(_let(F.array_sort(placed), positions))))
+                .otherwise(covered(let(F.array_sort(placed), positions))))
 
-    return _let(words, lambda ws: F.when(F.size(ws) <= window, F.lit(0).cast("long"))
-                .otherwise(_let(hashes(ws), count)))
+    return let(words, lambda ws: F.when(F.size(ws) <= window, F.lit(0).cast("long"))
+                .otherwise(let(hashes(ws), count)))
 
 
 def text_measures(text: Column) -> Column:
@@ -91,7 +87,7 @@ def text_measures(text: Column) -> Column:
             without(t, "!+").cast("long").alias("n_exclamations"),
             without(t, r"\.+").cast("long").alias("n_stops"))
 
-    return _let(_let(text, measures), lambda m: F.struct(
+    return let(let(text, measures), lambda m: F.struct(
         F.size(m["words"]).cast("long").alias("n_words"),
         F.length(F.array_join(m["words"], "")).cast("long").alias("word_chars"),
         m["n_symbols"].alias("n_symbols"),
