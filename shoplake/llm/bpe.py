@@ -66,7 +66,7 @@ class BytePairCodec:
     tokens inside one.
     """
 
-    def __init__(self, vocabulary_json: str, remembered_words: int = 500_000):
+    def __init__(self, vocabulary_json: str, remembered_words: int = 200_000):
         spec = json.loads(vocabulary_json)
         vocabulary = spec["model"]["vocab"]
         merges = [m.split(" ") if isinstance(m, str) else m for m in spec["model"]["merges"]]
@@ -208,7 +208,7 @@ class BytePairCodec:
         return self.buffer[places].tobytes()[:-1]
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=1)
 def _codec(vocabulary_json: str) -> BytePairCodec:
     return BytePairCodec(vocabulary_json)
 

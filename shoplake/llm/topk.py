@@ -138,6 +138,8 @@ def best_products(vectors: DataFrame, is_query: Column, k: int = 5, id_col: str
     results = opened
     if opening < parts:
         bounded = queries.drop("threshold").join(thresholds, "vec_id", "left")
+        # New column identities: both sides of the search come from the same table.
+        bounded = bounded.select(*(F.col(c).alias(c) for c in bounded.columns))
         results = opened.unionByName(_search(bounded, candidates, (opening, parts), blocks, k))
     return (results.withColumn("rank", F.row_number().over(ranked)).filter(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))

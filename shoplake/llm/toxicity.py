@@ -85,7 +85,7 @@ class ToxicityModel:
         @F.arrow_udf("double")
         def scores(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             weights, intercept = shared.value
-            features = Memo(lambda w: tuple(word_grams(w) & weights.keys()), 500_000)
+            features = Memo(lambda w: tuple(word_grams(w) & weights.keys()), 200_000)
             for texts in batches:
                 margins = np.empty(len(texts))
                 for k, text in enumerate(texts):
@@ -106,7 +106,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, label_col: str = "toxic", i
     ``max_rows`` bounds the labelled rows used, picked by a hash of their id.  Features are
     the n-grams whose ratio lies ``least_deviation`` standard errors from zero, at most
     ``max_features`` of them.  A document labelled twice counts as toxic if any label says
-    so; null labels are ignored.  Without labels of both kinds every score is 0.
+    so; null labels are ignored.  Without labels of both kinds every score is next to 0.
     """
     spark = docs.sparkSession
     known = (labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label"))
@@ -121,16 +121,24 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, label_col: str = "toxic", i
         return ToxicityModel(spark, {}, -np.inf)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        grams = Memo(lambda w: tuple(word_grams(w)), 100_000)
-        for batch in batches:
-            found = Counter(), Counter()
-            for label, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                words = set((text or "").lower().split())
-                found[label].update(set().union(*map(grams.__getitem__, words)))
+        found = Counter(), Counter()
+
+        def gathered() -> pa.RecordBatch:
             names = list(found[0].keys() | found[1].keys())
-            yield pa.RecordBatch.from_arrays(
+            rows = pa.RecordBatch.from_arrays(
                 [pa.array(names, pa.string()), pa.array([found[1][g] for g in names], pa.int64()),
                  pa.array([found[0][g] for g in names], pa.int64())], ["gram", "p", "q"])
+            found[0].clear(), found[1].clear()
+            return rows
+
+        grams = Memo(lambda w: tuple(word_grams(w)), 10_000)
+        for batch in batches:
+            for label, text in zip(batch.column(0), batch.column(1)):
+                words = set((text.as_py() or "").lower().split())
+                found[label.as_py()].update(set().union(*map(grams.__getitem__, words)))
+                if len(found[0]) + len(found[1]) > 300_000:
+                    yield gathered()
+        yield gathered()
 
     ratio = F.log(((F.col("p") + 1) / (toxic + 2)) / ((F.col("q") + 1) / (clean + 2)))
     error = F.sqrt(1 / (F.col("p") + 1) + 1 / (F.col("q") + 1))
