@@ -113,8 +113,9 @@ PARTNER_FIELDS = ("order_ref", "email", "sku", "qty", "unit_price", "currency",
 PARTNER_COLUMNS = ("file_name", "line_no", "order_ref", "email", "sku", "qty", "unit_price",
                    "currency", "ordered_at", "note", "reason")
 
-# One RFC 4180 field: a quoted run with doubled quotes inside, or anything up to the next comma.
-_CSV_FIELD = r'(?:^|,)("(?:[^"]|"")*"|[^,]*)'
+# One RFC 4180 field after its comma: a quoted run with doubled quotes inside, or anything up
+# to the next comma.  Possessive repeats never back up, so long fields need no deep stack.
+_CSV_FIELD = r',("(?:[^"]++|"")*+"|[^,]*+)'
 
 
 def parse_partner_lines(feed: DataFrame, products: DataFrame) -> DataFrame:
@@ -127,7 +128,7 @@ def parse_partner_lines(feed: DataFrame, products: DataFrame) -> DataFrame:
     line = F.regexp_replace(F.regexp_replace("line", "^\ufeff", ""), "\r$", "")
     rows = (feed.select("file_name", "line_no", line.alias("line"))
             .filter((F.col("line_no") != 1) & (F.col("line") != ""))
-            .withColumn("_raw", F.regexp_extract_all("line", F.lit(_CSV_FIELD), 1)))
+            .withColumn("_raw", F.regexp_extract_all(F.concat(F.lit(","), "line"), F.lit(_CSV_FIELD), 1)))
     # A quoted field loses its outer quotes and its doubled inner quotes.
     rows = rows.withColumn("_f", F.transform("_raw", lambda f: F.when(
         f.startswith('"') & f.endswith('"') & (F.length(f) >= 2),
@@ -135,8 +136,10 @@ def parse_partner_lines(feed: DataFrame, products: DataFrame) -> DataFrame:
     n = F.size("_f")
     get = lambda i: F.get("_f", i)
     qty, price, at, cur = get(3), get(4), get(6), strip(get(5))
-    qty_ok = qty.rlike(r"^[0-9]+$") & (F.try_to_number(qty, F.lit("9999999999")) > 0)
-    price_ok = price.rlike(r"^[0-9]+(\.[0-9]{2})?$")
+    # Numbers that don't fit their column are as wrong as letters.
+    fits = lambda ok: F.coalesce(ok, F.lit(False))
+    qty_ok = fits(qty.rlike(r"^[0-9]+$") & (qty.try_cast("int") > 0))
+    price_ok = fits(price.rlike(r"^[0-9]+(\.[0-9]{2})?$") & price.try_cast("decimal(12,2)").isNotNull())
     at_ts = F.try_to_timestamp(at, F.lit("yyyy-MM-dd'T'HH:mm:ss'Z'"))
     at_ok = at.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z$") & at_ts.isNotNull()
     cur_ok = cur.rlike("^[A-Za-z]{3}$")
@@ -160,8 +163,8 @@ def parse_partner_lines(feed: DataFrame, products: DataFrame) -> DataFrame:
     return rows.select(
         "file_name", "line_no", typed(get(0)).alias("order_ref"),
         typed(F.lower(strip(get(1)))).alias("email"), typed(get(2)).alias("sku"),
-        typed(F.try_to_number(qty, F.lit("9999999999")).cast("int")).alias("qty"),
-        typed(price.cast("decimal(12,2)")).alias("unit_price"),
+        typed(qty.try_cast("int")).alias("qty"),
+        typed(price.try_cast("decimal(12,2)")).alias("unit_price"),
         typed(F.upper(cur)).alias("currency"), typed(at_ts.cast("timestamp_ntz")).alias("ordered_at"),
         typed(empty_to_null(get(7))).alias("note"), "reason")
 

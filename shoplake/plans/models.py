@@ -51,7 +51,7 @@ def fraud_features(purchases: DataFrame, lines: DataFrame, accounts: DataFrame,
         F.count_distinct("product_id").alias("distinct_products")))
     acc = accounts.select("account_id", "signup_ts", "segment",
                           F.upper(F.trim("country_code")).alias("acc_country"),
-                          "birth_year", "marketing_opt_in")
+                          "birth_year", "marketing_opt_in", "updated_ts")
     # Purchases the account made before this one: a skew-safe running count.
     known = p.filter(F.col("account_id").isNotNull()).select("purchase_id", "account_id", "created_ts",
                                                              F.lit(1).alias("_one"))
@@ -59,6 +59,10 @@ def fraud_features(purchases: DataFrame, lines: DataFrame, accounts: DataFrame,
     prior = prior.select("purchase_id", (F.col("_upto") - 1).alias("prior_purchases"))
     f = (p.join(per_purchase, "purchase_id", "left").join(acc, "account_id", "left")
          .join(prior, "purchase_id", "left"))
+    # An account row changed after the purchase says nothing about what was known then.
+    known_then = F.col("updated_ts") <= F.col("created_ts")
+    f = f.withColumns({c: F.when(known_then, F.col(c))
+                       for c in ("segment", "acc_country", "birth_year", "marketing_opt_in")})
     age = F.datediff(F.to_date("created_ts"), F.to_date("signup_ts"))
     return f.select(
         "purchase_id", "created_ts", "channel",
@@ -171,8 +175,13 @@ def account_segments_kmeans(spark: SparkSession, base: str) -> DataFrame:
 # ---------------------------------------------------------------- demand
 
 def weekly_units(lines: DataFrame, purchases: DataFrame, products: DataFrame) -> DataFrame:
-    """Units sold per category and Monday-based week, zero-filled between first and last week."""
-    b = booked_purchases(purchases).select(
+    """Units sold per category and Monday-based week, zero-filled between first and last week.
+
+    A last week that the purchases don't cover to its Sunday is left out.
+    """
+    booked = booked_purchases(purchases)
+    end = booked.agg(F.date_trunc("week", F.date_add(F.max("created_ts").cast("date"), 1)).cast("date")).scalar()
+    b = booked.filter(F.col("created_ts") < end).select(
         "purchase_id", F.date_trunc("week", "created_ts").cast("date").alias("week"))
     units = (distinct_lines(lines).filter(F.col("quantity") > 0)
              .groupBy("purchase_id", "product_id").agg(F.sum("quantity").alias("q")))

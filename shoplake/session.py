@@ -80,6 +80,8 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not sc.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that the whole cluster shares")
     current = tempfile.mkdtemp(prefix="shoplake-ckpt-")
     sc.setCheckpointDir(current)
     return current

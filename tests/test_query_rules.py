@@ -547,3 +547,19 @@ def test_embedding_neighbors_match_numpy(spark, scale):
         assert abs(got_cos - cos) < 1e-9
         # A different neighbour is only acceptable where two cosines tie.
         assert got_id == nid or abs(got_cos - cos) < 1e-12
+
+
+def test_partner_lines_with_odd_fields(spark):
+    """Empty first fields, numbers out of range and very long notes (all made up)."""
+    from shoplake.plans.ingest import parse_partner_lines
+
+    at = "2025-01-01T00:00:00Z"
+    lines = [f",a@b.c,S1,1,2.00,eur,{at},", f"r2,a@b.c,S1,3000000000,2.00,eur,{at},",
+             f"r3,a@b.c,S1,300000000000,2.00,eur,{at},", f"r4,a@b.c,S1,1,300000000000.00,eur,{at},",
+             f'r5,a@b.c,S1,1,2.00,eur,{at},"' + 'long, ""note"" ' * 3000 + '"', "r6,a"]
+    feed = spark.createDataFrame([("f", k + 2, line) for k, line in enumerate(lines)],
+                                 "file_name string, line_no int, line string")
+    products = spark.createDataFrame([("S1",)], "sku string")
+    rows = {r.line_no: r for r in parse_partner_lines(feed, products).collect()}
+    assert [rows[k].reason for k in range(2, 8)] == [None, "qty", "qty", "unit_price", None, "field_count"]
+    assert rows[6].note.startswith('long, "note" ')
