@@ -7,14 +7,16 @@ classifier with logistic loss is then fitted to features scaled by these ratios,
 keeps naive Bayes' prior knowledge where labels are few.
 
 Fitting takes at most ``max_rows`` labelled texts, so its cost doesn't grow with the
-corpus.  Scoring reads every whole text; each worker remembers which features a word has.
+corpus.  Scoring reads every whole text once, with an Aho-Corasick automaton of the n-grams.
 """
 
 from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
+from operator import itemgetter
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -34,6 +36,24 @@ def word_grams(word: str, sizes: tuple[int, ...] = SIZES) -> set[str]:
     return {marked[i:i + n] for n in sizes for i in range(len(marked) - n + 1)}
 
 
+class GramFinder:
+    """Finds which of some n-grams a text's words contain, in one pass over the text."""
+
+    def __init__(self, grams: list[str]):
+        self._automaton = ahocorasick.Automaton()
+        for k, gram in enumerate(grams):
+            self._automaton.add_word(gram, k)
+        if grams:
+            self._automaton.make_automaton()
+
+    def find(self, text: str | None) -> list[int]:
+        """Places in the list of all n-grams that occur, in order; null is empty."""
+        if not text or not len(self._automaton):
+            return []
+        marked = f" {' '.join(text.lower().split())} "
+        return sorted(set(map(itemgetter(1), self._automaton.iter(marked))))
+
+
 def fold(key: Column, folds: int = FOLDS) -> Column:
     """A stable fold from 0 to ``folds - 1``: CRC-32 of the key as text; null keys are in 0."""
     return F.coalesce(F.crc32(key.cast("string").cast("binary")) % folds, F.lit(0))
@@ -44,7 +64,8 @@ def fit_linear(rows: list[np.ndarray], labels: np.ndarray, scale: np.ndarray,
     """Logistic regression on sets of features, each worth its ``scale``.
 
     Accelerated gradient descent on the summed loss plus ``penalty / 2`` times the squared
-    weights.  Returns the weight each feature adds (scale included) and the intercept.
+    weights, until a step gains next to nothing.  Returns the weight each feature adds
+    (scale included) and the intercept.
     """
     owner = np.repeat(np.arange(len(rows)), [len(r) for r in rows])
     feature = np.concatenate([np.asarray(r, dtype=np.int64) for r in rows]) if rows else owner
@@ -61,6 +82,8 @@ def fit_linear(rows: list[np.ndarray], labels: np.ndarray, scale: np.ndarray,
             rate, ahead = rate / 3, weight.copy()
             best = np.inf
             continue
+        if best - loss < 1e-6 * loss:
+            break
         best = loss
         error = 1 / (1 + np.exp(-np.clip(margin, -500, 500))) - labels
         gradient = np.append(np.bincount(feature, value * error[owner], len(scale)) + penalty * ahead[:-1],
@@ -85,14 +108,9 @@ class ToxicityModel:
         @F.arrow_udf("double")
         def scores(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             weights, intercept = shared.value
-            features = Memo(lambda w: tuple(word_grams(w) & weights.keys()), 200_000)
+            finder, values = GramFinder(list(weights)), np.array(list(weights.values()))
             for texts in batches:
-                margins = np.empty(len(texts))
-                for k, text in enumerate(texts):
-                    words = set((text.as_py() or "").lower().split())
-                    grams = set().union(*filter(None, map(features.__getitem__, words)))
-                    # Sorted, so that equal texts get equal sums.
-                    margins[k] = intercept + sum([weights[g] for g in sorted(grams)])
+                margins = np.array([intercept + values[finder.find(t.as_py())].sum() for t in texts])
                 yield pa.array(1 / (1 + np.exp(-np.clip(margins, -500, 500))))
 
         return scores(text)
@@ -147,15 +165,13 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, label_col: str = "toxic", i
               .select("gram", ratio.alias("ratio"), F.abs(ratio / error).alias("deviation"))
               .filter(F.col("deviation") >= least_deviation)
               .orderBy(F.desc("deviation"), "gram").limit(max_features).collect())
-    place = {r["gram"]: k for k, r in enumerate(chosen)}
-    shared = spark.sparkContext.broadcast(place)
+    grams = [r["gram"] for r in chosen]
+    shared = spark.sparkContext.broadcast(grams)
 
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        places = shared.value
-        features = Memo(lambda w: tuple(places[g] for g in word_grams(w) & places.keys()), 100_000)
+        finder = GramFinder(shared.value)
         for batch in batches:
-            rows = [sorted(set().union(*map(features.__getitem__, set((t or "").lower().split()))))
-                    for t in batch.column(1).to_pylist()]
+            rows = [finder.find(t.as_py()) for t in batch.column(1)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(rows, pa.list_(pa.int32()))],
                                              ["label", "features"])
 
@@ -163,7 +179,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, label_col: str = "toxic", i
     weights, intercept = fit_linear(
         [np.asarray(x, dtype=np.int64) for x in rows["features"].to_pylist()],
         rows["label"].to_numpy().astype(float), np.array([r["ratio"] for r in chosen]))
-    return ToxicityModel(spark, {g: float(w) for g, w in zip(place, weights) if w}, intercept)
+    return ToxicityModel(spark, {g: float(w) for g, w in zip(grams, weights) if w}, intercept)
 
 
 def document_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
