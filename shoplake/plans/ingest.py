@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -227,54 +228,96 @@ def daily_revenue_for(purchases: DataFrame, lines: DataFrame) -> DataFrame:
     return daily_revenue_from_values(purchases, purchase_values(lines))
 
 
-def merge_revenue_batch(purchases: DataFrame, values: DataFrame, batch_start, batch_end,
-                        target: str) -> None:
+REVENUE_SCHEMA = "currency string, purchases bigint, revenue decimal(38,5), order_date date"
+MERGE_LOG_SCHEMA = "batch bigint, merged_to timestamp_ntz, purchases bigint"
+
+
+def merge_revenue_batch(purchases: DataFrame, values: DataFrame, after: dt.datetime | None,
+                        upto: dt.datetime, target: str) -> None:
     """Merge one ingestion batch: recompute only the order dates it touches.
 
-    ``purchases`` may hold everything; the batch is the part ingested in
-    [batch_start, batch_end), and the recomputation sees everything ingested
-    before batch_end.  Only the partitions (order dates) the batch touches are
-    rewritten, with dynamic partition overwrite, so replaying a batch changes
-    nothing.
+    ``purchases`` may hold everything; the batch is the part ingested after
+    ``after`` and not after ``upto``, and the recomputation sees everything
+    ingested until then.  Only the partitions (order dates) the batch touches
+    are rewritten, with dynamic partition overwrite, so replaying a batch
+    changes nothing.
     """
-    upto = purchases.filter(F.col("ingested_ts") < batch_end)
-    touched = (upto.filter(F.col("ingested_ts") >= batch_start)
-               .select(F.to_date("created_ts").alias("order_date")).distinct())
-    affected = upto.join(touched, F.to_date("created_ts") == touched.order_date, "left_semi")
-    fresh = daily_revenue_from_values(affected, values)
+    known = purchases.filter(F.col("ingested_ts") <= _moment(upto))
+    fresh = daily_revenue_from_values(_same_days(known, _ingested_after(known, after)), values)
     (fresh.repartition("order_date").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("order_date").parquet(target))
 
 
 def incremental_revenue(purchases: DataFrame, lines: DataFrame, target: str,
                         batch_months: int = 3) -> DataFrame:
-    """Build the daily revenue table batch by batch in ingestion order.
-
-    Batches are consecutive windows of ``batch_months`` months of
-    ingested_ts; late purchases land in a later batch and update their own
-    (earlier) order date there.
+    """Bring the stored daily revenue table up to date and return it.
+
+    A log beside the table tells up to which ``ingested_ts`` purchases are
+    merged.  Only later ones are merged now, in batches of at most
+    ``batch_months`` months; late purchases update their own (earlier) order
+    date.  Without new purchases nothing is written.  A run that was stopped
+    goes on with the first batch the log lacks.  If the number of purchases
+    already merged has changed, the input was replaced and the table is built
+    anew.  The lines of a purchase must arrive no later than the purchase.
     """
     spark = purchases.sparkSession
-    bounds = purchases.agg(F.min("ingested_ts"), F.max("ingested_ts")).first()
-    lo, hi = bounds[0], bounds[1]
-    (spark.createDataFrame([], "order_date date, currency string, purchases bigint, "
-                               "revenue decimal(38,5)")
-     .write.mode("overwrite").partitionBy("order_date").parquet(target))
-    if lo is None:
-        return spark.read.parquet(target)
-    # Line values per purchase are computed once; each batch only joins to them.
-    values = purchase_values(lines).checkpoint()
-    first = dt.datetime(lo.year, lo.month, 1)
-    month = 0
-    while True:
-        begin = _add_months(first, month)
-        end = _add_months(first, month + batch_months)
-        merge_revenue_batch(purchases, values, F.lit(begin).cast("timestamp_ntz"),
-                            F.lit(end).cast("timestamp_ntz"), target)
-        month += batch_months
-        if end > hi:
-            break
-    return spark.read.parquet(target).select("order_date", "currency", "purchases", "revenue")
+    log = f"{target}_merged"
+    batch, after, merged = _last_merge(spark, log)
+    if after is None or _ingested_until(purchases, after) != merged:
+        batch, after = batch + 1, None
+        _log_merge(spark, log, batch, None, 0)
+        (spark.createDataFrame([], REVENUE_SCHEMA)
+         .write.mode("overwrite").partitionBy("order_date").parquet(target))
+    new = _ingested_after(purchases, after)
+    first, last = new.agg(F.min("ingested_ts"), F.max("ingested_ts")).first()
+    if last is not None:
+        # Values of the purchases on touched days, computed once for all batches.
+        touched = _same_days(purchases, new).select("purchase_id")
+        values = purchase_values(lines.join(touched, "purchase_id", "left_semi")).checkpoint()
+        upto = dt.datetime(first.year, first.month, 1)
+        while after is None or after < last:
+            upto = _add_months(upto, batch_months)
+            end = min(upto, last)
+            merge_revenue_batch(purchases, values, after, end, target)
+            batch, after = batch + 1, end
+            _log_merge(spark, log, batch, end, _ingested_until(purchases, end))
+    return (spark.read.schema(REVENUE_SCHEMA).parquet(target)
+            .select("order_date", "currency", "purchases", "revenue"))
+
+
+def _last_merge(spark: SparkSession, log: str) -> tuple[int, dt.datetime | None, int]:
+    """The newest entry of a merge log; (0, None, 0) if there is none yet."""
+    try:
+        entries = spark.read.schema(MERGE_LOG_SCHEMA).parquet(log)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return 0, None, 0
+    newest = entries.orderBy(F.desc("batch")).first()
+    return tuple(newest) if newest else (0, None, 0)
+
+
+def _log_merge(spark: SparkSession, log: str, batch: int, merged_to: dt.datetime | None, rows: int) -> None:
+    (spark.createDataFrame([(batch, merged_to, rows)], MERGE_LOG_SCHEMA).coalesce(1)
+     .write.mode("append").parquet(log))
+
+
+def _moment(at: dt.datetime):
+    return F.lit(at.isoformat()).cast("timestamp_ntz")
+
+
+def _ingested_after(purchases: DataFrame, after: dt.datetime | None) -> DataFrame:
+    return purchases if after is None else purchases.filter(F.col("ingested_ts") > _moment(after))
+
+
+def _ingested_until(purchases: DataFrame, upto: dt.datetime) -> int:
+    return purchases.filter(F.col("ingested_ts") <= _moment(upto)).count()
+
+
+def _same_days(purchases: DataFrame, some: DataFrame) -> DataFrame:
+    """The purchases made on any day on which one of ``some`` was made."""
+    days = some.select(F.to_date("created_ts").alias("_day")).distinct()
+    return purchases.join(days, F.to_date("created_ts").eqNullSafe(F.col("_day")), "left_semi")
 
 
 def _add_months(d, months: int):
@@ -294,8 +337,9 @@ def nightly_run(spark: SparkSession, base: str) -> DataFrame:
     """Run the batch jobs in dependency order and report the rows each table received.
 
     Each job reads only raw inputs or tables an earlier job wrote; any failure
-    raises and stops the run before later jobs.  All writes overwrite, so a
-    rerun after a failure yields the same tables as one clean run.
+    raises and stops the run before later jobs.  All writes overwrite or merge
+    what is new, so a rerun after a failure yields the same tables as one clean
+    run.
     """
     raw = Tables(spark, base, declared=True)
     report = []
@@ -372,16 +416,15 @@ WHERE CAST(received_ts AS DATE) = DATE '2025-06-15'
 """
 
 
-def write_by_receive_date(events: DataFrame, target: str, files_per_day: int = 1) -> None:
+def write_by_receive_date(events: DataFrame, target: str) -> None:
     """Write every delivered event row, partitioned by the date it was received.
 
-    Rows are clustered by date before writing so each date gets
-    ``files_per_day`` files instead of one small file per task; a salt on
-    event_id spreads one large day over that many tasks.
+    Rows are clustered by date before writing, so a small date gets one file
+    instead of one per task.  Adaptive execution splits a large date over as
+    many tasks as its size needs.
     """
     dated = events.withColumn("receive_date", F.to_date("received_ts"))
-    salt = F.pmod(F.xxhash64("event_id"), F.lit(files_per_day))
-    (dated.repartition("receive_date", salt)
+    (dated.hint("rebalance", "receive_date")
      .write.mode("overwrite").partitionBy("receive_date").parquet(target))
 
 

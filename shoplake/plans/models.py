@@ -16,6 +16,7 @@ from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from shoplake.operators.keys import bounded_broadcast
 from shoplake.operators.ranking import positions
 from shoplake.operators.sequence import running_sum
 from shoplake.plans.common import (
@@ -257,7 +258,7 @@ def dense_index(ids: DataFrame, column: str, out: str) -> DataFrame:
 
 def recommend(signals: DataFrame, k: int = 10, rank: int = 16, seed: int = 5,
               als_candidates: int = 50, popular_candidates: int = 50,
-              popularity_weight: float = 30.0) -> DataFrame:
+              popularity_weight: float = 1000.0) -> DataFrame:
     """Top-k products per account: popularity-led, re-ranked by the account's own taste.
 
     Candidates per account are its ALS (implicit-feedback matrix
@@ -288,14 +289,17 @@ def recommend(signals: DataFrame, k: int = 10, rank: int = 16, seed: int = 5,
     top_ids = F.array(*[F.lit(int(r._i)) for r in top.collect()])
     from_top = users.select("_u", F.explode(top_ids).alias("_i"))
     candidates = from_als.unionByName(from_top).distinct()
-    uf = model.userFactors.select(F.col("id").alias("_u"), F.col("features").alias("_uf"))
-    itf = model.itemFactors.select(F.col("id").alias("_i"), F.col("features").alias("_if"))
+    accounts = model.userFactors.select(F.col("id").alias("_u"), F.col("features").alias("_uf")).join(users, "_u")
+    top_log = popularity.agg(F.max(F.log1p("_pop"))).scalar()
+    # One row per product: broadcast after a size check, as the popular ones hold half the candidates.
+    products = bounded_broadcast(
+        model.itemFactors.select(F.col("id").alias("_i"), F.col("features").alias("_if"))
+        .join(items, "_i").join(popularity, "product_id")
+        .withColumn("_popular", F.lit(popularity_weight) * F.log1p("_pop") / top_log))
     affinity = F.aggregate(F.zip_with("_uf", "_if", lambda a, b: a * b), F.lit(0.0),
                            lambda acc, x: acc + x)
-    top_log = popularity.agg(F.max(F.log1p("_pop"))).scalar()
-    scored = (candidates.join(uf, "_u").join(itf, "_i")
-              .join(users, "_u").join(items, "_i").join(popularity, "product_id")
-              .withColumn("score", affinity + F.lit(popularity_weight) * F.log1p("_pop") / top_log))
+    scored = (candidates.join(accounts, "_u").join(products, "_i")
+              .withColumn("score", affinity + F.col("_popular")))
     w = Window.partitionBy("account_id").orderBy(F.col("score").desc(), F.col("product_id"))
     return (scored.withColumn("rank", F.row_number().over(w).cast("int"))
             .filter(F.col("rank") <= k)

@@ -1,12 +1,14 @@
 """Queries whose results are checked by rule, brute force or round trip instead of SQL."""
 
 import csv
+import datetime as dt
 import io
 import json
 import math
 import re
 import unicodedata
 from collections import Counter, defaultdict
+from decimal import Decimal
 
 import duckdb
 import numpy as np
@@ -16,6 +18,7 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 
 from shoplake.plans import accounts, catalog, events, ingest, models
 from shoplake.sources.tables import Tables, table_path
+from shoplake.sources.warehouse import table_location
 from shoplake.streaming import jobs
 
 from conftest import sf_dir
@@ -337,13 +340,80 @@ def test_nightly_refresh_reports_each_table(spark, medium):
 
 def test_incremental_batches_equal_full_recompute(spark, medium):
     t = Tables(spark, medium)
-    from shoplake.sources.warehouse import table_location
     target = table_location(spark, medium, "daily_revenue_check")
     built = ingest.incremental_revenue(t.purchases, t.purchase_lines, target, batch_months=2)
     full = ingest.daily_revenue_for(t.purchases, t.purchase_lines)
     assert sorted(built.collect()) == sorted(full.select(*built.columns).collect())
 
 
+def _revenue_inputs(spark, purchases):
+    """Made-up purchases (id, day made, day ingested), each with one line worth its id."""
+    rows = [(i, dt.datetime.fromisoformat(made), "paid", "EUR", dt.datetime.fromisoformat(ingested))
+            for i, made, ingested in purchases]
+    lines = [(i, 1, 1, Decimal(i), None) for i, _, _ in purchases]
+    return (spark.createDataFrame(rows, "purchase_id bigint, created_ts timestamp_ntz, status string, "
+                                        "currency string, ingested_ts timestamp_ntz"),
+            spark.createDataFrame(lines, "purchase_id bigint, line_no int, quantity int, "
+                                         "unit_price decimal(12,2), discount decimal(4,3)"))
+
+
+def test_daily_revenue_rewrites_only_touched_days(spark, tmp_path):
+    def files():
+        return {f.relative_to(tmp_path / "t").as_posix() for f in (tmp_path / "t").rglob("*.parquet")
+                if "order_date=" in str(f)}
+
+    def refresh(purchases):
+        out = ingest.incremental_revenue(*_revenue_inputs(spark, purchases), str(tmp_path / "t"))
+        return {(str(r.order_date), r.purchases, int(r.revenue)) for r in out.collect()}, files()
+
+    start = [(1, "2025-01-01", "2025-01-01"), (2, "2025-01-02", "2025-01-02"), (3, "2025-06-01", "2025-06-01")]
+    rows, before = refresh(start)
+    assert rows == {("2025-01-01", 1, 1), ("2025-01-02", 1, 2), ("2025-06-01", 1, 3)}
+    # Nothing new: no file is written.
+    assert refresh(start) == (rows, before)
+    # A purchase ingested late changes its own day alone.
+    rows, after = refresh([*start, (4, "2025-01-02", "2025-06-09")])
+    assert rows == {("2025-01-01", 1, 1), ("2025-01-02", 2, 6), ("2025-06-01", 1, 3)}
+    assert {f.split("/")[0] for f in before ^ after} == {"order_date=2025-01-02"}
+    # Replaced input: the table is built anew.
+    rows, _ = refresh(start[1:])
+    assert rows == {("2025-01-02", 1, 2), ("2025-06-01", 1, 3)}
+
+
+def test_nightly_run_stops_at_a_failure_and_recovers(spark, small, monkeypatch):
+    def tables():
+        return {name: sorted(map(repr, spark.read.parquet(table_location(spark, small, f"nightly/{name}")).collect()))
+                for name in ("purchases", "lines_clean", "accounts", "partner_orders", "daily_revenue")}
+
+    def fail(*_):
+        raise RuntimeError("disk full")
+
+    ingest.nightly_refresh(spark, small)
+    clean = tables()
+    later = []
+    with monkeypatch.context() as m:
+        m.setattr(ingest, "write_partner_orders", fail)
+        m.setattr(ingest, "incremental_revenue", lambda *_: later.append(1))
+        with pytest.raises(RuntimeError, match="disk full"):
+            ingest.nightly_refresh(spark, small)
+    assert not later
+    ingest.nightly_refresh(spark, small)
+    assert tables() == clean
+
+
+def test_a_large_date_is_written_by_several_tasks(spark, tmp_path):
+    rows = spark.range(200_000).selectExpr("id AS event_id", "uuid() AS props",
+                                           "TIMESTAMP_NTZ'2025-01-01 10:00:00' AS received_ts")
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    spark.conf.set(size, "1m")
+    try:
+        ingest.write_by_receive_date(rows, str(tmp_path / "t"))
+    finally:
+        spark.conf.unset(size)
+    assert len(list((tmp_path / "t").rglob("*.parquet"))) > 1
+    assert spark.read.parquet(str(tmp_path / "t")).count() == 200_000
+
+
 @pytest.mark.parametrize("scale", SCALES)
 def test_referral_chains_match_python(spark, scale):
     base = sf_dir(scale)
@@ -509,6 +579,8 @@ def test_recommendations_find_held_out_purchases(spark, medium):
             .select("account_id", "product_id").distinct().cache())
     history = t.purchases.join(last.select("purchase_id"), "purchase_id", "left_anti")
     signals = models.interactions(t.purchase_lines, history, t.app_events).cache()
+    # Accounts whose only trace is the held-out purchase have nothing to learn from.
+    held = held.join(signals.select("account_id").distinct(), "account_id", "left_semi").cache()
     n = held.select("account_id").distinct().count()
     hits = (models.recommend(signals).join(held, ["account_id", "product_id"])
             .select("account_id").distinct().count())
@@ -516,7 +588,7 @@ def test_recommendations_find_held_out_purchases(spark, medium):
         F.desc("s"), "product_id").limit(10)
     popular_hits = held.join(top, "product_id").select("account_id").distinct().count()
     products = signals.select("product_id").distinct().count()
-    assert hits >= 0.8 * popular_hits
+    assert hits >= popular_hits
     assert hits / n >= 3 * 10 / products
 
 
