@@ -1,7 +1,7 @@
 """Ingestion jobs that turn raw exports into clean, written tables.
 
-Every job writes with ``mode("overwrite")`` (or overwrites only the
-partitions it recomputes), so a rerun on the same input replaces its output
+Every job writes with ``mode("overwrite")``, or overwrites only the
+partitions it recomputes, so a rerun on the same input replaces its output
 instead of appending to it, and a rerun after a failure converges to the
 same tables as one clean run.
 """
