@@ -6,18 +6,21 @@ whose bytes may be compressed.  What comes out is a new layer, until nothing new
 A layer that was already seen at the same place is not searched again, so encodings that
 decode to themselves end.  Each character of a layer knows which stretch of the original
 text it came from, so findings are always reported as positions there.
+
+Bytes needn't be text.  All patterns are ASCII, so bytes are read as one character each,
+whatever their encoding; stretches of UTF-16 are read once more without their zero bytes.
+Credentials are thus also found in archives, logs with control codes and broken text.
 """
 
 from __future__ import annotations
 
 import base64
-import binascii
 import bz2
 import hashlib
 import lzma
 import re
 import zlib
-from itertools import accumulate
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -37,24 +40,29 @@ LEAST_VALUE, LEAST_ACCESS = 12, 18
 PERCENT = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
 ESCAPE = re.compile(r"(?:\\u[0-9A-Fa-f]{4})+|\\x[0-9A-Fa-f]{2}|&#[0-9]{1,7};|&#[xX][0-9A-Fa-f]{1,6};")
 BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
-UNPRINTABLE = re.compile(r"[\x00-\x08\x0e-\x1f\x7f-\x9f�]")
+PRINTABLE = re.compile(r"[\t\n\r -~]{16,}")
+# ASCII in UTF-16: each character before a zero byte, or after one (then the last has none behind it).
+WIDE = re.compile(rb"(?<=\0)(?:[\t\n\r -~]\0){7,}[\t\n\r -~]|(?:[\t\n\r -~]\0){8,}")
 URL_SAFE = str.maketrans("-_", "+/")
-UNPACKERS = ((b"\x1f\x8b", lambda: zlib.decompressobj(31)), (b"\x78", zlib.decompressobj),
-             (b"BZh", bz2.BZ2Decompressor), (b"\xfd7zXZ", lzma.LZMADecompressor))
+PACKED = re.compile(rb"\x1f\x8b\x08|\x78[\x01\x5e\x9c\xda]|BZh[1-9]|\xfd7zXZ\0")
+UNPACKERS = {b"\x1f": lambda: zlib.decompressobj(31), b"\x78": zlib.decompressobj,
+             b"B": bz2.BZ2Decompressor, b"\xfd": lzma.LZMADecompressor}
 MASK = "[secret]"
 
 Span = tuple[int, str, int]  # start, kind, end
 
 
 class Layer:
-    """A text whose characters remember where they stand in the original."""
+    """A text whose characters remember where they stand in the original.
 
-    def __init__(self, text: str, starts: list[int] | None = None, ends: list[int] | None = None):
-        self.text, self.starts, self.ends = text, starts, ends
+    ``place`` gives the original stretch behind the characters from a start to before an
+    end.  ``data`` are the bytes that the text was read from, one per character.  All of a
+    ``flat`` layer, such as an unpacked one, has the same original stretch.
+    """
 
-    def place(self, start: int, end: int) -> tuple[int, int]:
-        """The original stretch behind the characters from ``start`` to before ``end``."""
-        return (start, end) if self.starts is None else (self.starts[start], self.ends[end - 1])
+    def __init__(self, text: str, place: Callable[[int, int], tuple[int, int]] = lambda start, end: (start, end),
+                 data: bytes = b"", flat: bool = False):
+        self.text, self.place, self.data, self.flat = text, place, data, flat
 
 
 def base_spans(text: str) -> list[Span]:
@@ -83,6 +91,9 @@ def _unescaped(match: re.Match) -> str:
 
 def _replaced(layer: Layer, pattern: re.Pattern, decode) -> Layer | None:
     """The layer with every match of ``pattern`` decoded, or None without any match."""
+    if layer.flat:
+        text, count = pattern.subn(decode, layer.text)
+        return Layer(text, layer.place, flat=True) if count else None
     pieces, starts, ends, at = [], [], [], 0
     for m in pattern.finditer(layer.text):
         for k in range(at, m.start()):
@@ -107,62 +118,60 @@ def _replaced(layer: Layer, pattern: re.Pattern, decode) -> Layer | None:
         start, end = layer.place(k, k + 1)
         starts.append(start)
         ends.append(end)
-    return Layer("".join([*pieces, layer.text[at:]]), starts, ends)
-
-
-def _unpack(data: bytes, limit: int) -> tuple[bytes | None, bool]:
-    """Decompress ``data``; (None, False) if it isn't compressed, (None, True) if too large."""
-    for magic, unpacker in UNPACKERS:
-        if data.startswith(magic):
-            try:
-                out = unpacker().decompress(data, limit + 1)
-            except (zlib.error, OSError, lzma.LZMAError, EOFError, ValueError):
-                continue
-            return (None, True) if len(out) > limit else (out, False)
-    return None, False
-
-
-def _unwrapped(layer: Layer, limit: int) -> tuple[list[Layer], list[Span]]:
-    """The layers right under ``layer``, and stretches that unpack to over ``limit`` bytes."""
-    under, oversized = [], []
-    text = layer.text
-    if "%" in text:
-        under.append(_replaced(layer, PERCENT, lambda m: bytes.fromhex(m.group().replace("%", ""))
-                               .decode("utf-8", "replace")))
-    if "\\" in text or "&#" in text:
-        under.append(_replaced(layer, ESCAPE, _unescaped))
-    for m in BASE64.finditer(text):
-        run = m.group().rstrip("=")
-        run = run[:len(run) - (len(run) % 4 == 1)].translate(URL_SAFE)
-        try:
-            data = base64.b64decode(run + "=" * (-len(run) % 4))
-        except binascii.Error:
-            continue
-        packed = False
-        while True:
-            inner, too_large = _unpack(data, limit)
-            if too_large:
-                start, end = layer.place(m.start(), m.end())
-                oversized.append((start, "oversized", end))
-            if inner is None or inner == data:
-                break
-            data, packed = inner, True
+    return Layer("".join([*pieces, layer.text[at:]]), lambda start, end: (starts[start], ends[end - 1]))
+
+
+def _unpacked(layer: Layer, limit: int, found: set[Span]) -> Iterator[Layer]:
+    """What the compressed streams in a layer's bytes hold; too large ones are added to ``found``."""
+    at = 0
+    while m := PACKED.search(layer.data, at):
+        at = m.start() + 1
+        unpacker = UNPACKERS[m.group()[:1]]()
         try:
-            decoded = data.decode()
-        except UnicodeDecodeError:
+            out = unpacker.decompress(layer.data[m.start():], limit + 1)
+        except (zlib.error, OSError, lzma.LZMAError, EOFError, ValueError):
             continue
-        if not decoded or UNPRINTABLE.search(decoded):
+        if not out:
             continue
-        if packed:
-            start, end = layer.place(m.start(), m.end())
-            under.append(Layer(decoded, [start] * len(decoded), [end] * len(decoded)))
-            continue
-        # Six bits a character: byte b lies in characters b * 8 // 6 up to its last bit's.
-        byte_ends = list(accumulate(len(c.encode()) for c in decoded))
-        places = [layer.place(m.start() + b * 4 // 3, m.start() + (e * 4 + 2) // 3)
-                  for b, e in zip([0, *byte_ends], byte_ends)]
-        under.append(Layer(decoded, [s for s, _ in places], [e for _, e in places]))
-    return [u for u in under if u is not None], oversized
+        at = len(layer.data) - len(unpacker.unused_data)
+        # Up to whole groups of three bytes, so that base64 padding is covered too.
+        start, end = layer.place(m.start(), -(-at // 3) * 3)
+        if len(out) > limit:
+            found.add((start, "oversized", end))
+        else:
+            yield Layer(out.decode("latin-1"), lambda _, __, whole=(start, end): whole, out, flat=True)
+
+
+def _decoded(layer: Layer) -> Iterator[Layer]:
+    """What the base64 runs of a layer stand for."""
+    for m in BASE64.finditer(layer.text):
+        at, run = range(m.start(), m.end()), m.group().rstrip("=").translate(URL_SAFE)
+        run = run[:len(run) - (len(run) % 4 == 1)]
+        data = base64.b64decode(run + "=" * (-len(run) % 4))
+
+        def place(start: int, end: int, at=at) -> tuple[int, int]:
+            # Six bits a character: byte b lies in characters b * 8 // 6 up to its last bit's.
+            return layer.place(at[start * 4 // 3], at[min((end * 4 + 2) // 3, len(at)) - 1] + 1)
+
+        yield Layer(data.decode("latin-1"), place, data)
+
+
+def _unwrapped(layer: Layer) -> Iterator[Layer | None]:
+    """The layers right under ``layer`` but for unpacked ones."""
+    parts = [layer]
+    if layer.data and not layer.flat:
+        # No credential goes on over other bytes, and mapping these would take long.
+        parts = (Layer(m.group(), lambda start, end, at=m.start(): layer.place(at + start, at + end))
+                 for m in PRINTABLE.finditer(layer.text))
+    for part in parts:
+        if "%" in part.text:
+            yield _replaced(part, PERCENT, lambda m: bytes.fromhex(m.group().replace("%", "")).decode("utf-8", "replace"))
+        if "\\" in part.text or "&#" in part.text:
+            yield _replaced(part, ESCAPE, _unescaped)
+    for m in WIDE.finditer(layer.data):
+        yield Layer(m.group()[::2].decode("ascii"), lambda start, end, at=m.start(): layer.place(
+            at + 2 * start, at + 2 * end - 1), flat=layer.flat)
+    yield from _decoded(layer)
 
 
 def all_spans(text: str, base: list[Span], limit: int = 1 << 26) -> list[Span]:
@@ -171,13 +180,16 @@ def all_spans(text: str, base: list[Span], limit: int = 1 << 26) -> list[Span]:
     A run that would unpack to over ``limit`` bytes is reported as ``oversized`` instead of
     being searched, so that a small text can't exhaust a worker's memory.
     """
-    found = set(base)
-    layers, oversized = _unwrapped(Layer(text), limit)
-    found.update(oversized)
-    seen = set()
-    while layers:
-        layer = layers.pop()
-        if not layer.text:
+    found, seen = set(base), set()
+    # Unpacked layers can be large, so they are made one at a time.
+    waiting: list[Layer | Iterator[Layer] | None] = [*_unwrapped(Layer(text))]
+    while waiting:
+        layer = waiting.pop()
+        if isinstance(layer, Iterator):
+            if unpacked := next(layer, None):
+                waiting += [layer, unpacked]
+            continue
+        if layer is None or not layer.text:
             continue
         key = (layer.place(0, len(layer.text)), hashlib.sha256(layer.text.encode("utf-8", "replace")).digest())
         if key in seen:
@@ -186,9 +198,9 @@ def all_spans(text: str, base: list[Span], limit: int = 1 << 26) -> list[Span]:
         for start, kind, end in base_spans(layer.text):
             start, end = layer.place(start, end)
             found.add((start, kind, end))
-        under, oversized = _unwrapped(layer, limit)
-        found.update(oversized)
-        layers += under
+        waiting += _unwrapped(layer)
+        if PACKED.search(layer.data):
+            waiting.append(_unpacked(layer, limit, found))
     return in_order(found)
 
 
