@@ -20,7 +20,9 @@ import hashlib
 import lzma
 import re
 import zlib
+from array import array
 from collections.abc import Callable, Iterator
+from itertools import chain
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -39,7 +41,10 @@ LEAST_VALUE, LEAST_ACCESS = 12, 18
 
 PERCENT = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
 ESCAPE = re.compile(r"(?:\\u[0-9A-Fa-f]{4})+|\\x[0-9A-Fa-f]{2}|&#[0-9]{1,7};|&#[xX][0-9A-Fa-f]{1,6};")
-BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
+# A run goes on over line breaks.  A short line that more words follow is prose, unless padding ends it.
+BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}+(?:[ \t]*(?:\r\n?|\n)[ \t]*"
+                    r"(?:[A-Za-z0-9+/_-]{16,}+|[A-Za-z0-9+/_-]++(?:(?==)|(?![ \t]+\S))))*+={0,2}")
+LINE = re.compile(r"[^ \t\r\n]+")
 PRINTABLE = re.compile(r"[\t\n\r -~]{16,}")
 # ASCII in UTF-16: each character before a zero byte, or after one (then the last has none behind it).
 WIDE = re.compile(rb"(?<=\0)(?:[\t\n\r -~]\0){7,}[\t\n\r -~]|(?:[\t\n\r -~]\0){8,}")
@@ -143,17 +148,26 @@ def _unpacked(layer: Layer, limit: int, found: set[Span]) -> Iterator[Layer]:
 
 
 def _decoded(layer: Layer) -> Iterator[Layer]:
-    """What the base64 runs of a layer stand for."""
-    for m in BASE64.finditer(layer.text):
-        at, run = range(m.start(), m.end()), m.group().rstrip("=").translate(URL_SAFE)
-        run = run[:len(run) - (len(run) % 4 == 1)]
-        data = base64.b64decode(run + "=" * (-len(run) % 4))
-
-        def place(start: int, end: int, at=at) -> tuple[int, int]:
-            # Six bits a character: byte b lies in characters b * 8 // 6 up to its last bit's.
-            return layer.place(at[start * 4 // 3], at[min((end * 4 + 2) // 3, len(at)) - 1] + 1)
+    """What the base64 runs of a layer stand for.
 
-        yield Layer(data.decode("latin-1"), place, data)
+    Characters before a payload, such as a url's path, can belong to the same run.  So each
+    run is decoded from its first four characters on, one of which fits the payload.
+    """
+    for m in BASE64.finditer(layer.text):
+        lines = [range(*line.span()) for line in LINE.finditer(layer.text, *m.span())]
+        at = lines[0] if len(lines) == 1 else array("q", chain.from_iterable(lines))
+        whole = "".join(layer.text[line.start:line.stop] for line in lines).rstrip("=").translate(URL_SAFE)
+        for skipped in range(4):
+            run = whole[skipped:]
+            run = run[:len(run) - (len(run) % 4 == 1)]
+            data = base64.b64decode(run + "=" * (-len(run) % 4))
+
+            def place(start: int, end: int, at=at, skipped=skipped) -> tuple[int, int]:
+                # Six bits a character: byte b lies in characters b * 8 // 6 up to its last bit's.
+                last = min(skipped + (end * 4 + 2) // 3, len(at)) - 1
+                return layer.place(at[skipped + start * 4 // 3], at[last] + 1)
+
+            yield Layer(data.decode("latin-1"), place, data)
 
 
 def _unwrapped(layer: Layer) -> Iterator[Layer | None]:
