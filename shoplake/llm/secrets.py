@@ -127,24 +127,35 @@ def _replaced(layer: Layer, pattern: re.Pattern, decode) -> Layer | None:
 
 
 def _unpacked(layer: Layer, limit: int, found: set[Span]) -> Iterator[Layer]:
-    """What the compressed streams in a layer's bytes hold; too large ones are added to ``found``."""
+    """What the compressed streams in a layer's bytes hold, in blocks of up to ``limit`` bytes.
+
+    Each block starts with the last quarter of the one before.  Streams of several blocks
+    are added to ``found`` as well.
+    """
     at = 0
     while m := PACKED.search(layer.data, at):
         at = m.start() + 1
         unpacker = UNPACKERS[m.group()[:1]]()
-        try:
-            out = unpacker.decompress(layer.data[m.start():], limit + 1)
-        except (zlib.error, OSError, lzma.LZMAError, EOFError, ValueError):
-            continue
-        if not out:
-            continue
-        at = len(layer.data) - len(unpacker.unused_data)
-        # Up to whole groups of three bytes, so that base64 padding is covered too.
-        start, end = layer.place(m.start(), -(-at // 3) * 3)
-        if len(out) > limit:
-            found.add((start, "oversized", end))
-        else:
-            yield Layer(out.decode("latin-1"), lambda _, __, whole=(start, end): whole, out, flat=True)
+        rest, block, whole = layer.data[m.start():], b"", None
+        while not unpacker.eof:
+            kept = block[-(limit // 4):]
+            try:
+                out = unpacker.decompress(rest, limit - len(kept))
+            except (zlib.error, OSError, lzma.LZMAError, EOFError, ValueError):
+                break
+            if not out:
+                break
+            rest = getattr(unpacker, "unconsumed_tail", b"")
+            if whole is None:
+                # Up to whole groups of three bytes, so that base64 padding is covered too.
+                used = len(layer.data) - len(unpacker.unused_data)
+                whole = layer.place(m.start(), -(-used // 3) * 3)
+            else:
+                found.add((whole[0], "oversized", whole[1]))
+            block = kept + out
+            yield Layer(block.decode("latin-1"), lambda _, __, whole=whole: whole, block, flat=True)
+        if unpacker.eof:
+            at = len(layer.data) - len(unpacker.unused_data)
 
 
 def _decoded(layer: Layer) -> Iterator[Layer]:
@@ -191,8 +202,8 @@ def _unwrapped(layer: Layer) -> Iterator[Layer | None]:
 def all_spans(text: str, base: list[Span], limit: int = 1 << 26) -> list[Span]:
     """``base`` and what all layers under ``text`` add, in order and each once.
 
-    A run that would unpack to over ``limit`` bytes is reported as ``oversized`` instead of
-    being searched, so that a small text can't exhaust a worker's memory.
+    A run that unpacks to over ``limit`` bytes is searched in blocks, so that a small text
+    can't exhaust a worker's memory, and is also reported as ``oversized``.
     """
     found, seen = set(base), set()
     # Unpacked layers can be large, so they are made one at a time.
