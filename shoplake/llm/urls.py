@@ -8,7 +8,9 @@ rejected for the urls that no rule fits.
 
 Few labels say little, so a template's purity is smoothed towards a prior, and sibling
 templates whose shares of allowed urls don't differ significantly are merged and judged
-by their joint labels.  Templates without labels keep the prior.
+by their joint labels.  A template without labels is judged by its siblings' labels, or
+else by those in the nearest branch above it that has any.  Hosts without labels keep the
+prior.
 """
 
 from __future__ import annotations
@@ -96,13 +98,21 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]] = RULES, id_co
               .agg(F.count(F.when(~is_blocked, 1)).alias("good"), F.count(F.when(is_blocked, 1)).alias("bad"))
               # Siblings differ in their last fixed segment alone.
               .withColumn("family", F.regexp_replace("template", r"[^/*]+((?:/\*+)*)$", "?$1")).checkpoint())
-    joint = labels.groupBy("host", "family").agg(F.sum("good").alias("all_good"), F.sum("bad").alias("all_bad"))
     count, total = F.col("good") + F.col("bad"), F.col("all_good") + F.col("all_bad")
+    joint = labels.groupBy("host", "family").agg(F.sum("good").alias("all_good"), F.sum("bad").alias("all_bad"))
+    fixed = F.filter(F.split("template", "/"), lambda s: s != "")
+    above = F.transform(F.sequence(F.lit(0), F.size(fixed)), lambda k: F.struct(
+        k.alias("level"), F.array_join(F.slice(fixed, 1, k), "/").alias("branch")))
+    branches = (labels.filter(count > 0).select("host", "good", "bad", F.inline(above)).groupBy("host", "branch")
+                .agg(F.sum("good").alias("near_good"), F.sum("bad").alias("near_bad")))
+    nearest = (labels.filter(count == 0).select("host", "template", F.inline(above)).join(branches, ["host", "branch"])
+               .groupBy("host", "template").agg(F.max_by(F.struct("near_good", "near_bad"), "level").alias("near")))
     share = (F.col("all_good") + 1) / (total + 2)
-    similar = (count > 0) & (F.abs(F.col("good") - share * count) <= deviations * F.sqrt(share * (1 - share) * count))
-    pick = lambda own, all_: F.when(similar, F.col(all_)).otherwise(F.col(own))
-    good, bad = pick("good", "all_good"), pick("bad", "all_bad")
-    purity = (labels.join(joint, ["host", "family"])
+    similar = F.abs(F.col("good") - share * count) <= deviations * F.sqrt(share * (1 - share) * count)
+    pick = lambda own, all_, near: (F.when(total == 0, F.coalesce(F.col(near), F.lit(0)))
+                                    .when(similar, F.col(all_)).otherwise(F.col(own)))
+    good, bad = pick("good", "all_good", "near.near_good"), pick("bad", "all_bad", "near.near_bad")
+    purity = (labels.join(joint, ["host", "family"]).join(nearest, ["host", "template"], "left")
               .select("host", "template", ((good + strength * prior) / (good + bad + strength)).alias("purity")))
 
     verdict = (F.when(is_blocked, F.lit("block")).when(F.col("rule").isNotNull(), F.lit("allow"))

@@ -35,6 +35,16 @@ def test_url_rules_and_templates(spark):
         (6, "", "", "", "allow"), (7, "x.net", "", "", "allow"), (7, "x.org", "/fr/", "org/fr/", "allow")]
 
 
+def test_unlisted_urls_follow_their_branch(spark):
+    rules = (("block", "a.com/shop/old/"), ("block", "a.com/shop/junk/"), ("allow", "a.com/news/old/"))
+    pages = [f"http://a.com/{branch}/{k}" for branch in ("shop/old", "shop/junk", "news/old") for k in range(30)]
+    unlisted = {"http://a.com/shop/new/1": "block", "http://a.com/shop/new/x/y": "block", "http://a.com/shop": "block",
+                "http://a.com/news/new/1": "allow", "http://b.com/shop/new/1": "allow"}
+    table = spark.createDataFrame([(u,) for u in [*pages, *unlisted]], "url string")
+    rows = urls.judge_urls(table, rules, id_col="url").filter("rule is null").collect()
+    assert {r.page_id: r.verdict for r in rows} == unlisted and len(rows) == len(unlisted)
+
+
 def test_language_model(spark):
     texts = ["the cat sat on the mat"] * 30 + ["a dog"] * 10 + [None, "", "The CAT"]
     docs = spark.createDataFrame([(k, t) for k, t in enumerate(texts)], "doc_id long, text string")
