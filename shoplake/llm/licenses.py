@@ -2,8 +2,8 @@
 
 A text is reduced to its lower-case words with single spaces between them, so the rules
 don't depend on punctuation, line breaks or case.  Each license family has several
-signatures, regular expressions over these words.  They run only on texts that mention
-licensing at all and hold the family's keyword.
+signatures, regular expressions over these words.  They run only on texts that hold one of
+the family's keywords, without which none of them can match.
 
 Signatures have a priority.  A detection that lies inside another of the same or a better
 priority is dropped: a bare name inside a full statement, or a short name inside a longer
@@ -29,15 +29,11 @@ PHRASES = (
     ("cc by nc", "cc-by-nc"),
 )
 
-# A text without any of these mentions no license.
-MENTIONS = (" licen", " spdx ", " cc ", " cc0 ", " gpl", " lgpl", " agpl", " gnu ", " creative commons ",
-            " public domain ", " copyleft ", " all rights reserved ")
-
-# (label, keyword, name inside a statement, name that identifies the license by itself)
+# (label, keywords between bars, name inside a statement, name that identifies the license by itself)
 V2, V3 = "(?: version| v)? ?2(?: 0)?", "(?: version| v)? ?3(?: 0)?"
 LICENSE = " licen[sc]e"
 FAMILIES = (
-    ("mit", " mit ", f"(?:mit|expat)(?:{LICENSE})?", f"(?:mit|expat){LICENSE}"),
+    ("mit", " mit | expat ", f"(?:mit|expat)(?:{LICENSE})?", f"(?:mit|expat){LICENSE}"),
     ("mit-0", " mit ", f"mit(?:{LICENSE})? (?:0|no attribution)", "mit no attribution"),
     ("apache-2", " apache ", f"apache(?: software)?(?:{LICENSE})?{V2}", f"apache(?: software)?{LICENSE}{V2}"),
     ("apache-1.1", " apache ", f"apache(?: software)?(?:{LICENSE})?(?: version)? 1 1", f"apache{LICENSE} 1 1"),
@@ -45,46 +41,63 @@ FAMILIES = (
     ("bsd-3", " bsd ", f"(?:new|modified|revised|3 clause) bsd(?:{LICENSE})?", f"bsd 3 clause(?:{LICENSE})?"),
     ("bsd-4", " bsd ", f"(?:original|4 clause) bsd(?:{LICENSE})?", f"bsd 4 clause(?:{LICENSE})?"),
     ("bsd", " bsd ", f"bsd(?: style)?(?:{LICENSE})?", f"bsd(?: style)?{LICENSE}"),
-    ("gpl-2", "g", f"(?:gnu )?(?:general public{LICENSE}|gpl){V2}", f"(?:gnu )?gpl{V2}"),
-    ("gpl-3", "g", f"(?:gnu )?(?:general public{LICENSE}|gpl){V3}", f"(?:gnu )?gpl{V3}"),
-    ("gpl", "g", f"(?:gnu )?(?:general public{LICENSE}|gpl)", f"gnu general public{LICENSE}"),
-    ("lgpl-2.1", "l", f"(?:gnu )?(?:lesser general public{LICENSE}|lgpl)(?: version| v)? ?2 1", "lgpl v?2 1"),
-    ("lgpl-3", "l", f"(?:gnu )?(?:lesser general public{LICENSE}|lgpl){V3}", f"lgpl{V3}"),
-    ("lgpl", "l", f"(?:gnu )?(?:(?:lesser|library) general public{LICENSE}|lgpl)",
+    ("gpl-2", " gpl| general public licen", f"(?:gnu )?(?:general public{LICENSE}|gpl){V2}", f"(?:gnu )?gpl{V2}"),
+    ("gpl-3", " gpl| general public licen", f"(?:gnu )?(?:general public{LICENSE}|gpl){V3}", f"(?:gnu )?gpl{V3}"),
+    ("gpl", " gpl | general public licen", f"(?:gnu )?(?:general public{LICENSE}|gpl)", f"gnu general public{LICENSE}"),
+    ("lgpl-2.1", " lgpl| lesser general public licen",
+     f"(?:gnu )?(?:lesser general public{LICENSE}|lgpl)(?: version| v)? ?2 1", "lgpl v?2 1"),
+    ("lgpl-3", " lgpl| lesser general public licen",
+     f"(?:gnu )?(?:lesser general public{LICENSE}|lgpl){V3}", f"lgpl{V3}"),
+    ("lgpl", " lgpl | general public licen", f"(?:gnu )?(?:(?:lesser|library) general public{LICENSE}|lgpl)",
      f"gnu (?:lesser|library) general public{LICENSE}"),
-    ("agpl-3", "a", f"(?:gnu )?(?:affero general public{LICENSE}|agpl){V3}", f"agpl{V3}"),
-    ("agpl", "a", f"(?:gnu )?(?:affero general public{LICENSE}|agpl)", f"gnu affero general public{LICENSE}"),
-    ("gfdl", "g", f"(?:gnu )?(?:free documentation{LICENSE}|gfdl)", f"gnu free documentation{LICENSE}"),
-    ("mpl-1.1", " m", f"(?:mozilla public{LICENSE}|mpl)(?: version| v)? ?1 1", "mpl 1 1"),
-    ("mpl-2", " m", f"(?:mozilla public{LICENSE}|mpl){V2}", f"mozilla public{LICENSE}"),
-    ("epl-1", " e", f"(?:eclipse public{LICENSE}|epl)(?: version| v)? ?1(?: 0)?", "epl 1 0"),
-    ("epl-2", " e", f"(?:eclipse public{LICENSE}|epl){V2}", f"eclipse public{LICENSE}"),
-    ("eupl", " eu", f"(?:european union public licen[sc]e|eupl)(?: v?1 [0-2])?", "european union public licen[sc]e"),
-    ("cddl", " c", f"(?:common development and distribution{LICENSE}|cddl)(?: 1 [01])?",
+    ("agpl-3", " agpl| affero general public licen",
+     f"(?:gnu )?(?:affero general public{LICENSE}|agpl){V3}", f"agpl{V3}"),
+    ("agpl", " agpl | affero general public licen",
+     f"(?:gnu )?(?:affero general public{LICENSE}|agpl)", f"gnu affero general public{LICENSE}"),
+    ("gfdl", " gfdl | free documentation licen",
+     f"(?:gnu )?(?:free documentation{LICENSE}|gfdl)", f"gnu free documentation{LICENSE}"),
+    ("mpl-1.1", " mpl| mozilla public licen", f"(?:mozilla public{LICENSE}|mpl)(?: version| v)? ?1 1", "mpl 1 1"),
+    ("mpl-2", " mpl| mozilla public licen", f"(?:mozilla public{LICENSE}|mpl){V2}", f"mozilla public{LICENSE}"),
+    ("epl-1", " epl| eclipse public licen", f"(?:eclipse public{LICENSE}|epl)(?: version| v)? ?1(?: 0)?", "epl 1 0"),
+    ("epl-2", " epl| eclipse public licen", f"(?:eclipse public{LICENSE}|epl){V2}", f"eclipse public{LICENSE}"),
+    ("eupl", " eupl | european union public licen",
+     f"(?:european union public licen[sc]e|eupl)(?: v?1 [0-2])?", "european union public licen[sc]e"),
+    ("cddl", " cddl | common development and distribution licen",
+     f"(?:common development and distribution{LICENSE}|cddl)(?: 1 [01])?",
      f"common development and distribution{LICENSE}"),
-    ("cc0", " c", "(?:cc0|cc zero|creative commons zero)(?: 1 0)?(?: universal)?", "cc0(?: 1 0)?(?: universal)?"),
-    ("cc-by", " c", "(?:cc by|creative commons attribution)(?: [1-4] [05])?", "cc by(?: [1-4] [05])?"),
-    ("cc-by-sa", " c", "(?:cc by sa|creative commons attribution share ?alike)(?: [1-4] [05])?", "cc by sa"),
-    ("cc-by-nd", " c", "(?:cc by nd|creative commons attribution no ?deriv[a-z]*)(?: [1-4] [05])?", "cc by nd"),
-    ("cc-by-nc", " c", "(?:cc by nc|creative commons attribution non ?commercial)(?: [1-4] [05])?",
+    ("cc0", " cc0 | cc zero | creative commons zero ",
+     "(?:cc0|cc zero|creative commons zero)(?: 1 0)?(?: universal)?", "cc0(?: 1 0)?(?: universal)?"),
+    ("cc-by", " cc by | creative commons attribution ",
+     "(?:cc by|creative commons attribution)(?: [1-4] [05])?", "cc by(?: [1-4] [05])?"),
+    ("cc-by-sa", " cc by | creative commons attribution ",
+     "(?:cc by sa|creative commons attribution share ?alike)(?: [1-4] [05])?", "cc by sa"),
+    ("cc-by-nd", " cc by | creative commons attribution ",
+     "(?:cc by nd|creative commons attribution no ?deriv[a-z]*)(?: [1-4] [05])?", "cc by nd"),
+    ("cc-by-nc", " cc by | creative commons attribution ",
+     "(?:cc by nc|creative commons attribution non ?commercial)(?: [1-4] [05])?",
      "creative commons attribution non ?commercial"),
-    ("cc-by-nc-sa", " c", "(?:cc by nc sa|creative commons attribution non ?commercial share ?alike)(?: [1-4] [05])?",
+    ("cc-by-nc-sa", " cc by | creative commons attribution ",
+     "(?:cc by nc sa|creative commons attribution non ?commercial share ?alike)(?: [1-4] [05])?",
      "cc by nc sa"),
-    ("cc-by-nc-nd", " c", "(?:cc by nc nd|creative commons attribution non ?commercial no ?deriv[a-z]*)(?: [1-4] [05])?",
+    ("cc-by-nc-nd", " cc by | creative commons attribution ",
+     "(?:cc by nc nd|creative commons attribution non ?commercial no ?deriv[a-z]*)(?: [1-4] [05])?",
      "cc by nc nd"),
     ("isc", " isc ", f"isc(?:{LICENSE})?", f"isc{LICENSE}"),
-    ("zlib", " zlib ", f"(?:zlib|libpng)(?: libpng)?(?:{LICENSE})?", f"zlib{LICENSE}"),
+    ("zlib", " zlib | libpng ", f"(?:zlib|libpng)(?: libpng)?(?:{LICENSE})?", f"zlib{LICENSE}"),
     ("boost-1", " boost ", f"boost(?: software)?{LICENSE}(?: version)?(?: 1 0)?", f"boost software{LICENSE}"),
     ("artistic-2", " artistic ", f"(?:perl )?artistic{LICENSE}{V2}", f"artistic{LICENSE}{V2}"),
     ("artistic", " artistic ", f"(?:perl )?artistic{LICENSE}", f"artistic{LICENSE}"),
-    ("unlicense", " unlicense", "unlicense", "the unlicense"),
+    ("unlicense", " unlicense ", "unlicense", "the unlicense"),
     ("wtfpl", " wtfpl ", "wtfpl", "wtfpl"),
-    ("ofl", " o", f"(?:sil )?open font{LICENSE}(?: 1 1)?", f"open font{LICENSE}"),
-    ("odbl", " o", f"(?:open (?:data commons )?(?:open )?database{LICENSE}|odbl)(?: 1 0)?", f"open database{LICENSE}"),
-    ("python-2", " p", f"(?:python software foundation|psf){LICENSE}(?: version)?(?: 2)?", f"psf{LICENSE}"),
+    ("ofl", " open font licen", f"(?:sil )?open font{LICENSE}(?: 1 1)?", f"open font{LICENSE}"),
+    ("odbl", " odbl | database licen",
+     f"(?:open (?:data commons )?(?:open )?database{LICENSE}|odbl)(?: 1 0)?", f"open database{LICENSE}"),
+    ("python-2", " python software foundation licen| psf licen",
+     f"(?:python software foundation|psf){LICENSE}(?: version)?(?: 2)?", f"psf{LICENSE}"),
     ("postgresql", " postgresql ", f"postgresql{LICENSE}", f"postgresql{LICENSE}"),
     ("public-domain", " public domain ", "public domain(?: dedication)?", "(?:in|into) the public domain"),
-    ("proprietary", " ", f"(?:proprietary|commercial){LICENSE}", "all rights reserved"),
+    ("proprietary", " proprietary licen| commercial licen| all rights reserved ",
+     f"(?:proprietary|commercial){LICENSE}", "all rights reserved"),
 )
 
 # (priority, what stands before a family's name); priority 0 is kept for PHRASES.
@@ -102,12 +115,12 @@ CONFIDENCE = (1.0, 1.0, 0.9, 0.6)
 DETECTIONS = "array<struct<start:int,neg_end:int,priority:int,label:string>>"
 
 
-def signature_rules() -> list[tuple[str, str, list[tuple[int, str]]]]:
-    """All rules as (keyword, label, [(priority, pattern)]), required phrases first."""
-    rules = [(f" {phrase.split()[0]} ", label, [(0, f" {phrase}(?= )")]) for phrase, label in PHRASES]
-    for label, keyword, name, bare in FAMILIES:
+def signature_rules() -> list[tuple[list[str], str, list[tuple[int, str]]]]:
+    """All rules as (keywords, label, [(priority, pattern)]), required phrases first."""
+    rules = [([f" {phrase} "], label, [(0, f" {phrase}(?= )")]) for phrase, label in PHRASES]
+    for label, keywords, name, bare in FAMILIES:
         signatures = [(priority, f" {before} {name}(?= )") for priority, before in STATEMENTS]
-        rules.append((keyword, label, [*signatures, (BARE_PRIORITY, f" {bare}(?= )")]))
+        rules.append((keywords.split("|"), label, [*signatures, (BARE_PRIORITY, f" {bare}(?= )")]))
     return rules
 
 
@@ -159,18 +172,14 @@ def license_places(words: Column) -> Column:
     Positions count words from 0; ``neg_end`` is minus the exclusive end.
     """
     rules = F.array(*(F.struct(
-        F.lit(keyword).alias("keyword"), F.lit(label).alias("label"),
+        F.array(*map(F.lit, keywords)).alias("keywords"), F.lit(label).alias("label"),
         F.array(*(F.struct(F.lit(p).alias("priority"), F.lit(pattern).alias("pattern"))
                   for p, pattern in signatures)).alias("signatures"))
-        for keyword, label, signatures in signature_rules()))
-    mentioned = F.lit(False)
-    for mention in MENTIONS:
-        mentioned = mentioned | F.contains(words, F.lit(mention))
-    possible = F.filter(rules, lambda rule: F.contains(words, rule["keyword"]))
+        for keywords, label, signatures in signature_rules()))
+    possible = F.filter(rules, lambda rule: F.exists(rule["keywords"], lambda keyword: F.contains(words, keyword)))
     found = F.flatten(F.transform(possible, lambda rule: F.flatten(F.transform(
         rule["signatures"], lambda signature: _places(words, rule["label"], signature)))))
-    return F.when(mentioned, _without_contained(found)).otherwise(
-        F.array().cast(DETECTIONS))
+    return _without_contained(found)
 
 
 def find_licenses(text: Column) -> Column:

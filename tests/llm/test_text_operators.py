@@ -96,6 +96,23 @@ def test_license_places(spark):
     assert [r.f.n_words for r in found] == [11, 8, 6, 2, 0]
 
 
+def test_keywords_hide_no_license(spark, monkeypatch):
+    names = {
+        "Apache 2.0": "apache-2", "the MPL 2.0": "mpl-2", "the MPL2": "mpl-2", "the BSD": "bsd", "the Unlicense": "unlicense",
+        "WTFPL": "wtfpl", "Expat": "mit", "the libpng license": "zlib", "GPL v3": "gpl-3", "GPL2": "gpl-2", "the LGPL": "lgpl",
+        "LGPL 2.1": "lgpl-2.1", "GNU Library General Public License": "lgpl", "AGPL-3.0": "agpl-3", "the GFDL": "gfdl",
+        "EPL2": "epl-2", "the EUPL": "eupl", "CDDL 1.0": "cddl", "CC Zero": "cc0", "CC BY-SA 4.0": "cc-by-sa", "ISC": "isc",
+        "the Open Data Commons Open Database License": "odbl", "the SIL Open Font License": "ofl", "the PSF licence": "python-2",
+        "a commercial license": "proprietary", "Creative Commons Attribution-NonCommercial": "cc-by-nc"}
+    texts = frame(spark, [f"Released under {name}." for name in names])
+    labels = lambda: [r.f.labels for r in texts.select(licenses.find_licenses("text").alias("f")).collect()]
+    found = labels()
+    assert dict(zip(names, found)) == names
+    rules = [([""], label, signatures) for _, label, signatures in licenses.signature_rules()]
+    monkeypatch.setattr(licenses, "signature_rules", lambda: rules)
+    assert labels() == found
+
+
 def test_cell_search_connects_what_brute_force_connects():
     rng = np.random.default_rng(2)
     seeds = rng.integers(0, 1 << 63, 12, dtype=np.uint64)
