@@ -16,6 +16,7 @@ prior.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -56,41 +57,40 @@ def matching_rule(host: Column, path: Column, rules: Sequence[tuple[str, str]] =
 
 
 def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]] = RULES, id_col: str = "page_id",
-               url_col: str = "url", depth: int = 4, least_children: int = 20, prior: float = 0.7,
+               url_col: str = "url", least_children: int = 20, prior: float = 0.7,
                strength: float = 5.0, least_purity: float = 0.5, deviations: float = 2.0) -> DataFrame:
     """Verdict for every url: (``page_id``, ``host``, ``path``, ``rule``, ``verdict``, ``template``, ``purity``).
 
-    One row per input row.  Templates tell apart the first ``depth`` segments; what lies
-    deeper is one common wildcard.  A node's children become a wildcard if there are at
-    least ``least_children`` of them with fewer than three urls each on average.  A
+    One row per input row.  A node's children become a wildcard if there are at least
+    ``least_children`` of them with fewer than three urls each on average.  This goes on
+    level by level, below wildcards too, until no node has enough urls for another.  A
     template is rejected if its purity, smoothed by ``strength`` imagined labels of which a
     share ``prior`` is allowed, is under ``least_purity``.
     """
     segments = F.filter(F.split("path", "/"), lambda s: s != "")
     named = F.transform(segments, lambda s: F.when(s.rlike(VARIABLE), F.lit("*")).otherwise(s))
-    prefix = lambda k: F.array_join(F.slice("parts", 1, k), "/")
     parsed = materialize(
         pages.select(F.col(id_col).alias("page_id"), url_host(F.col(url_col)).alias("host"),
                      url_path(F.col(url_col)).alias("path"))
         .withColumn("rule", matching_rule(F.col("host"), F.col("path"), rules))
         .withColumn("parts", named), "urls")
 
-    nodes = F.array(*(F.struct(F.lit(k).alias("level"), prefix(k).alias("parent"),
-                               F.get("parts", F.lit(k)).alias("child")) for k in range(depth)))
-    varying = (parsed.select("host", F.inline(nodes)).filter("child is not null and child <> '*'")
-               .groupBy("host", "level", "parent", "child").count()
-               .groupBy("host", "level", "parent").agg(F.count("*").alias("children"), F.sum("count").alias("urls"))
-               .filter((F.col("children") >= least_children) & (F.col("urls") < 3 * F.col("children")))
-               .select("host", "level", "parent").checkpoint())
-    shaped = parsed
-    for k in range(depth):
-        level = varying.filter(F.col("level") == k).select("host", F.col("parent").alias(f"parent{k}"),
-                                                           F.lit(True).alias(f"varies{k}"))
-        shaped = shaped.withColumn(f"parent{k}", prefix(k)).join(level, ["host", f"parent{k}"], "left")
-    steps = [F.when(F.col(f"varies{k}"), F.lit("*")).otherwise(F.get("parts", F.lit(k))) for k in range(depth)]
-    deeper = F.when(F.size("parts") > depth, F.lit("**"))
+    shaped, fixed = parsed, F.col("child") != "*"
+    for level in count():
+        shaped = shaped.withColumn("node", F.array_join(F.slice("parts", 1, level), "/"))
+        nodes = (shaped.select("host", "node", F.get("parts", F.lit(level)).alias("child")).filter("child is not null")
+                 .groupBy("host", "node", "child").count()
+                 .groupBy("host", "node").agg(F.count(F.when(fixed, 1)).alias("children"), F.sum("count").alias("all_urls"),
+                                              F.sum(F.when(fixed, F.col("count"))).alias("urls"))
+                 .filter(F.col("all_urls") >= least_children).checkpoint())
+        if nodes.isEmpty():
+            break
+        varying = (nodes.filter((F.col("children") >= least_children) & (F.col("urls") < 3 * F.col("children")))
+                   .select("host", "node", F.lit(True).alias("varies")))
+        shaped = shaped.join(varying, ["host", "node"], "left").withColumn("parts", F.transform(
+            "parts", lambda s, k: F.when(F.col("varies") & (k == level), F.lit("*")).otherwise(s))).drop("varies")
     shaped = materialize(shaped.select("page_id", "host", "path", "rule", F.concat(
-        F.lit("/"), F.concat_ws("/", *steps, deeper)).alias("template")), "url_templates")
+        F.lit("/"), F.array_join("parts", "/")).alias("template")), "url_templates")
 
     blocked = [rule for verdict, rule in rules if verdict == "block"]
     is_blocked = F.col("rule").isin(blocked)
@@ -98,17 +98,17 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]] = RULES, id_co
               .agg(F.count(F.when(~is_blocked, 1)).alias("good"), F.count(F.when(is_blocked, 1)).alias("bad"))
               # Siblings differ in their last fixed segment alone.
               .withColumn("family", F.regexp_replace("template", r"[^/*]+((?:/\*+)*)$", "?$1")).checkpoint())
-    count, total = F.col("good") + F.col("bad"), F.col("all_good") + F.col("all_bad")
+    labelled, total = F.col("good") + F.col("bad"), F.col("all_good") + F.col("all_bad")
     joint = labels.groupBy("host", "family").agg(F.sum("good").alias("all_good"), F.sum("bad").alias("all_bad"))
     fixed = F.filter(F.split("template", "/"), lambda s: s != "")
     above = F.transform(F.sequence(F.lit(0), F.size(fixed)), lambda k: F.struct(
         k.alias("level"), F.array_join(F.slice(fixed, 1, k), "/").alias("branch")))
-    branches = (labels.filter(count > 0).select("host", "good", "bad", F.inline(above)).groupBy("host", "branch")
+    branches = (labels.filter(labelled > 0).select("host", "good", "bad", F.inline(above)).groupBy("host", "branch")
                 .agg(F.sum("good").alias("near_good"), F.sum("bad").alias("near_bad")))
-    nearest = (labels.filter(count == 0).select("host", "template", F.inline(above)).join(branches, ["host", "branch"])
+    nearest = (labels.filter(labelled == 0).select("host", "template", F.inline(above)).join(branches, ["host", "branch"])
                .groupBy("host", "template").agg(F.max_by(F.struct("near_good", "near_bad"), "level").alias("near")))
     share = (F.col("all_good") + 1) / (total + 2)
-    similar = F.abs(F.col("good") - share * count) <= deviations * F.sqrt(share * (1 - share) * count)
+    similar = F.abs(F.col("good") - share * labelled) <= deviations * F.sqrt(share * (1 - share) * labelled)
     pick = lambda own, all_, near: (F.when(total == 0, F.coalesce(F.col(near), F.lit(0)))
                                     .when(similar, F.col(all_)).otherwise(F.col(own)))
     good, bad = pick("good", "all_good", "near.near_good"), pick("bad", "all_bad", "near.near_bad")

@@ -45,6 +45,15 @@ def test_unlisted_urls_follow_their_branch(spark):
     assert {r.page_id: r.verdict for r in rows} == unlisted and len(rows) == len(unlisted)
 
 
+def test_templates_of_deep_paths(spark):
+    names = [chr(97 + k // 5) + chr(97 + k % 5) for k in range(25)]
+    pages = [f"http://a.com/a/b/c/d/e/{name}/{end}" for name in names for end in ("old", "new")]
+    rules = (("block", "a.com/a/b/c/d/e/aa/old"), ("allow", "a.com/a/b/c/d/f/"))
+    table = spark.createDataFrame([(u,) for u in [*pages, "http://a.com/a/b/c/d/f/x"]], "url string")
+    found = {r.template for r in urls.judge_urls(table, rules, id_col="url").collect()}
+    assert found == {"/a/b/c/d/e/*/old", "/a/b/c/d/e/*/new", "/a/b/c/d/f/x"}
+
+
 def test_language_model(spark):
     texts = ["the cat sat on the mat"] * 30 + ["a dog"] * 10 + [None, "", "The CAT"]
     docs = spark.createDataFrame([(k, t) for k, t in enumerate(texts)], "doc_id long, text string")
