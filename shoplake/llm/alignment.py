@@ -36,7 +36,9 @@ from shoplake.sources.tables import read_table
 
 # How the byte-level vocabulary cuts a text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# Text that shares one look-up of counts, and text that is aligned at once.
 BLOCK_BYTES = 8_000_000
+STEP_BYTES = 500_000
 
 
 class TokenizerPair:
@@ -191,7 +193,7 @@ def align_documents(docs: DataFrame, tokenizers: SharedTokenizers, id_col: str =
     def aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pair = tokenizers.get()
         for batch in batches:
-            for start, stop in _slices(batch.column(1), BLOCK_BYTES // 4):
+            for start, stop in _slices(batch.column(1), STEP_BYTES):
                 part = batch.slice(start, stop - start)
                 found = Alignment(*pair.encode(part.column(1).to_pylist()), pair.a_sizes, pair.b_sizes)
                 sides = [pa.ListArray.from_arrays(pa.array(np.concatenate([[0], stops]), pa.int32()),
@@ -211,7 +213,8 @@ class LinkedCorpus:
 
     ``documents`` has one row per document: its id, ``n_a`` and ``n_b`` tokens,
     ``n_groups``, ``n_links``, ``groups_sha256`` (of the groups written out, or empty
-    without tokens), and its distinct linked id ``pairs`` with their ``counts``.
+    without tokens), and its distinct linked id ``pairs`` with their ``counts``, both as
+    packed 64-bit integers.
     ``counts`` has one row per linked pair of ids: ``a``, ``b``, ``total`` and whether
     it is ``best``, the highest of its B id.
     """
@@ -239,7 +242,7 @@ class LinkedCorpus:
         def linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             pair, block, held = tokenizers.get(), TaskContext.get().partitionId() << 32, 0
             for batch in batches:
-                for start, stop in _slices(batch.column(1), block_bytes // 4):
+                for start, stop in _slices(batch.column(1), min(STEP_BYTES, block_bytes)):
                     part = batch.slice(start, stop - start)
                     size = pc.sum(pc.binary_length(part.column(1))).as_py() or 0
                     if held and held + size > block_bytes:
@@ -249,14 +252,14 @@ class LinkedCorpus:
 
         return docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).mapInArrow(
             linked, f"id {id_type}, block long, n_a long, n_b long, n_groups long, n_links long, "
-                    "groups_sha256 string, pairs array<long>, counts array<int>")
+                    "groups_sha256 string, pairs binary, counts binary")
 
     def _block_counts(self) -> DataFrame:
         def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 block, pairs, counts = batch.columns
-                found = (pa.table({"block": block.take(pc.list_parent_indices(pairs)),
-                                   "pair": pc.list_flatten(pairs), "n": pc.list_flatten(counts)})
+                found = (pa.table({"block": np.repeat(block.to_numpy(), _packed_sizes(pairs)),
+                                   "pair": _unpacked(pairs), "n": _unpacked(counts)})
                          .group_by(["block", "pair"]).aggregate([("n", "sum")])
                          .rename_columns(["block", "pair", "n"]))
                 yield from found.to_batches()
@@ -271,16 +274,14 @@ class LinkedCorpus:
         own = ["id", "n_a", "n_b", "n_groups", "n_links", "groups_sha256"]
 
         def looked_up(docs: pa.Table, links: pa.Table) -> pa.Table:
-            pairs = docs["pairs"].combine_chunks()
-            n = pc.list_flatten(docs["counts"].combine_chunks()).to_numpy().astype(np.int64)
+            pairs, n = docs["pairs"].combine_chunks(), _unpacked(docs["counts"].combine_chunks())
             order = np.argsort(links["pair"].to_numpy())
-            place = order[np.searchsorted(links["pair"].to_numpy(), pc.list_flatten(pairs).to_numpy(), sorter=order)]
-            document = pc.list_parent_indices(pairs).to_numpy()
+            place = order[np.searchsorted(links["pair"].to_numpy(), _unpacked(pairs), sorter=order)]
+            ends = np.concatenate([[0], np.cumsum(_packed_sizes(pairs))])
             sums = []
             for value in (links["best"].to_numpy().astype(np.int64), links["total"].to_numpy()):
                 running = np.concatenate([[0], np.cumsum(n * value[place])])
-                ends = np.cumsum(np.bincount(document, minlength=len(docs)))
-                sums.append(np.diff(running[np.concatenate([[0], ends])]))
+                sums.append(np.diff(running[ends]))
             return docs.select(own).append_column("n_best", pa.array(sums[0])).append_column(
                 "count_sum", pa.array(sums[1]))
 
@@ -289,6 +290,24 @@ class LinkedCorpus:
                        "n_best long, count_sum long").withColumnRenamed("id", self.id_col))
 
 
+def _packed(values: np.ndarray, starts: np.ndarray) -> pa.BinaryArray:
+    """64-bit integers as one binary value per document; ``starts`` has the end of the last as well.
+
+    Spark passes such a value on as it is, where a list would become an object per batch.
+    """
+    return pa.BinaryArray.from_buffers(pa.binary(), len(starts) - 1, [
+        None, pa.py_buffer((starts * 8).astype(np.int32)), pa.py_buffer(values.astype(np.int64))])
+
+
+def _packed_sizes(packed: pa.BinaryArray) -> np.ndarray:
+    return pc.binary_length(packed).to_numpy() // 8
+
+
+def _unpacked(packed: pa.BinaryArray) -> np.ndarray:
+    """All documents' integers, one document after the other."""
+    return np.frombuffer(b"".join(packed.to_pylist()), np.int64)
+
+
 def _linked_batch(part: pa.RecordBatch, block: int, pair: TokenizerPair, b_size: int) -> pa.RecordBatch:
     found = Alignment(*pair.encode(part.column(1).to_pylist()), pair.a_sizes, pair.b_sizes)
     n_a, n_b, n_groups = (found.per_document(d) for d in (
@@ -298,8 +317,7 @@ def _linked_batch(part: pa.RecordBatch, block: int, pair: TokenizerPair, b_size:
                .group_by(["document", "pair"]).aggregate([([], "count_all")]))
     order = np.argsort(counted["document"].to_numpy(), kind="stable")
     offsets = np.concatenate([[0], np.cumsum(found.per_document(counted["document"].to_numpy()))])
-    pairs, counts = (pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(counted[c].to_numpy()[order], t))
-                     for c, t in (("pair", pa.int64()), ("count_all", pa.int32())))
+    pairs, counts = (_packed(counted[c].to_numpy()[order], offsets) for c in ("pair", "count_all"))
     digests = [hashlib.sha256(groups).hexdigest() if groups else "" for groups in found.written_groups(pair)]
     return pa.RecordBatch.from_arrays(
         [part.column(0), pa.array([block] * len(part), pa.int64()), pa.array(n_a), pa.array(n_b), pa.array(n_groups),
