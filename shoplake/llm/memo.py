@@ -7,14 +7,17 @@ class Memo(dict):
     """A dict that computes missing values and forgets those unused for long.
 
     Once full it becomes the older of two generations; values found there move back, so
-    what is in use survives.  It never holds more than twice ``limit`` values.
+    what is in use survives.  It never holds more than twice ``limit`` values, and none of
+    keys longer than ``longest``, so its size is bounded.
     """
 
-    def __init__(self, compute, limit: int):
+    def __init__(self, compute, limit: int, longest: int = 32):
         super().__init__()
-        self.compute, self.limit, self.older = compute, limit, {}
+        self.compute, self.limit, self.longest, self.older = compute, limit, longest, {}
 
     def __missing__(self, key):
+        if len(key) > self.longest:
+            return self.compute(key)
         value = self.older.get(key)
         if value is None:
             value = self.compute(key)

@@ -2,9 +2,9 @@
 
 Pieces are sorted into classes by length: class j holds lengths of at most
 ``capacity / j``, so any j pieces of the class fill one sequence.  Nobody has to search
-for a bin.  A piece's running number within its class alone says which sequence it goes
-to, and that number comes from counts per input partition, so partitions fill their
-sequences independently.
+for a bin.  A piece's running number within its class and input partition alone says which
+sequence it goes to, so partitions fill their sequences independently.  Only what is left
+over, less than one sequence per class and partition, is shuffled and numbered together.
 
 Long documents are cut where classes end.  A document becomes full sequences first; the
 rest is cut at the longest length ``capacity // j`` that fits, which leaves a far shorter
@@ -30,6 +30,8 @@ from shoplake.sources.tables import read_table
 
 CAPACITY = 4096
 END_OF_DOCUMENT = 2
+# Token ids that leave a worker at once.
+BATCH_BYTES = 4_000_000
 
 
 def cut_lengths(tokens: int, capacity: int = CAPACITY, whole_below: int = 128,
@@ -71,7 +73,8 @@ def pack_documents(docs: DataFrame, codec: SharedCodec, id_col: str = "doc_id",
 
     One row per piece: ``doc_id``, ``start`` (tokens of the document before it),
     ``length``, ``ids_crc32``, ``doc_tokens``, ``sequence_id``, ``offset`` in the
-    sequence and, with ``keep_ids``, the token ``ids`` themselves.  Offsets have no gaps;
+    sequence and, with ``keep_ids``, the token ``ids`` themselves as binary little-endian
+    32-bit integers.  Offsets have no gaps;
     what is missing to ``capacity`` at the end of a sequence is padding.
 
     Null and empty texts are streams of just ``end_id``.  Rows with equal or null ids are
@@ -82,71 +85,86 @@ def pack_documents(docs: DataFrame, codec: SharedCodec, id_col: str = "doc_id",
     columns = [("doc_id", docs.schema[id_col].dataType.simpleString(), None), ("start", "long", pa.int64()),
                ("length", "long", pa.int64()), ("ids_crc32", "long", pa.int64()),
                ("doc_tokens", "long", pa.int64()), ("group", "long", pa.int64()),
-               ("part", "long", pa.int64()), ("number", "long", pa.int64())]
+               ("part", "long", pa.int64()), ("number", "long", pa.int64()), ("offset", "long", pa.int64())]
     if keep_ids:
-        columns.append(("ids", "array<int>", pa.list_(pa.int32())))
+        columns.append(("ids", "binary", pa.binary()))
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own, part = codec.get(), TaskContext.get().partitionId()
         closing = end_id.to_bytes(4, "little")
         counts: dict[int, int] = {}
+        fills: dict[int, int] = {}
+
+        def batch_of(ids: pa.Array, taken: list[int], rows: list[list]) -> pa.RecordBatch:
+            arrays = [ids.take(pa.array(taken, pa.int64()))]
+            arrays += [pa.array(v, kind) for v, (_, _, kind) in zip(rows, columns[1:])]
+            return pa.RecordBatch.from_arrays(arrays, [name for name, *_ in columns])
+
         for batch in batches:
-            rows: list[list] = [[] for _ in columns]
-            taken = []
+            rows, taken, held = [[] for _ in columns[1:]], [], 0
             for row, text in enumerate(batch.column(1)):
                 ids = own.encode(text.as_py()) + closing
                 start = 0
                 for length, group in cut_lengths(len(ids) // 4, capacity):
                     number = counts.get(group, 0)
                     counts[group] = number + 1
+                    # Every ``group``-th piece of a class opens a sequence.
+                    offset = fills[group] if number % group else 0
+                    fills[group] = offset + length
                     piece = ids[4 * start:4 * (start + length)]
                     taken.append(row)
-                    values = [start, length, zlib.crc32(piece), len(ids) // 4, group, part, number]
+                    values = [start, length, zlib.crc32(piece), len(ids) // 4, group, part, number, offset]
                     if keep_ids:
-                        values.append(memoryview(piece).cast("i").tolist())
-                    for column, value in zip(rows[1:], values):
+                        values.append(piece)
+                    for column, value in zip(rows, values):
                         column.append(value)
                     start += length
-            arrays = [batch.column(0).take(pa.array(taken, pa.int64()))]
-            arrays += [pa.array(v, kind) for v, (_, _, kind) in zip(rows[1:], columns[1:])]
-            yield pa.RecordBatch.from_arrays(arrays, [name for name, *_ in columns])
+                held += len(ids)
+                if held > BATCH_BYTES:
+                    yield batch_of(batch.column(0), taken, rows)
+                    rows, taken, held = [[] for _ in columns[1:]], [], 0
+            yield batch_of(batch.column(0), taken, rows)
 
     cut = materialize(
         docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
         .mapInArrow(pieces, ", ".join(f"`{name}` {kind}" for name, kind, _ in columns)), "pieces")
 
-    # Running numbers within a class: those of earlier partitions come first.
+    # What each partition filled by itself, and the pieces it has left of each class.
     earlier = Window.partitionBy("group").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    before = (cut.groupBy("group", "part").agg(F.count("*").alias("here"))
-              .withColumn("before", F.coalesce(F.sum("here").over(earlier), F.lit(0)))).checkpoint()
-    totals = {r["group"]: r["n"] for r in before.groupBy("group").agg(F.sum("here").alias("n")).collect()}
-    numbered = (cut.join(before.drop("here"), ["group", "part"])
-                .withColumn("number", F.col("number") + F.col("before"))
-                .withColumn("bin", F.floor(F.col("number") / F.col("group")))
-                .drop("part", "before"))
-
+    parts = (cut.groupBy("group", "part").agg(F.count("*").alias("n"))
+             .select("group", "part", F.expr("n div `group`").alias("bins"), (F.col("n") % F.col("group")).alias("left"))
+             .withColumn("bins_before", F.coalesce(F.sum("bins").over(earlier), F.lit(0)))
+             .withColumn("left_before", F.coalesce(F.sum("left").over(earlier), F.lit(0)))).checkpoint()
+    totals = parts.groupBy("group").agg(F.sum("bins").alias("bins"), F.sum("left").alias("left")).collect()
     layout, sequences = [], 0
-    for group in sorted(totals):
-        layout.append((group, totals[group] // group, sequences))
-        sequences += totals[group] // group
-    plan = spark.createDataFrame(layout, "`group` long, full_bins long, first_sequence long")
-    last = numbered.select("group", "bin", "length").join(F.broadcast(plan), "group").filter("bin = full_bins")
-    fills = {r["group"]: r["n"] for r in last.groupBy("group").agg(F.sum("length").alias("n")).collect()}
+    for group, bins, left in sorted(totals):
+        layout.append((group, sequences, sequences + bins, left // group))
+        sequences += bins + left // group
+    schema = "`group` long, first_own long, first_joint long, joint_bins long"
+    plan = spark.createDataFrame(layout, schema)
+    numbered = (cut.join(parts, ["group", "part"]).join(F.broadcast(plan), "group")
+                .withColumn("over", F.col("number") - F.col("bins") * F.col("group")))
+    results = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset",
+               *(["ids"] if keep_ids else [])]
+    own = numbered.filter("over < 0").withColumn(
+        "sequence_id", F.col("first_own") + F.col("bins_before") + F.expr("number div `group`")).select(*results)
+
+    # Left-over pieces, fewer than a sequence per class and partition, are numbered together.
+    joint = (numbered.filter("over >= 0").withColumn("number", F.col("over") + F.col("left_before"))
+             .withColumn("bin", F.expr("number div `group`")))
+    fills = {r["group"]: r["n"] for r in joint.filter("bin = joint_bins").groupBy("group")
+             .agg(F.sum("length").alias("n")).collect()}
     placed = _combine_partial(fills, capacity, sequences)
-    plan = spark.createDataFrame(
-        [(*row, *placed.get(row[0], (None, None))) for row in layout],
-        "`group` long, full_bins long, first_sequence long, shared_sequence long, shared_offset long")
-
+    last = spark.createDataFrame([(group, *place) for group, place in placed.items()],
+                                 "`group` long, last_sequence long, last_offset long")
     in_bin = Window.partitionBy("group", "bin").orderBy("number")
-    is_full = F.col("bin") < F.col("full_bins")
-    return (numbered.withColumn("end", F.sum("length").over(in_bin))
-            .join(F.broadcast(plan), "group")
-            .select("doc_id", "start", "length", "ids_crc32", "doc_tokens",
-                    F.when(is_full, F.col("first_sequence") + F.col("bin"))
-                    .otherwise(F.col("shared_sequence")).alias("sequence_id"),
-                    (F.col("end") - F.col("length")
-                     + F.when(is_full, F.lit(0)).otherwise(F.col("shared_offset"))).alias("offset"),
-                    *(["ids"] if keep_ids else [])))
+    is_last = F.col("bin") == F.col("joint_bins")
+    joint = (joint.withColumn("offset", F.sum("length").over(in_bin) - F.col("length"))
+             .join(F.broadcast(last), "group", "left")
+             .withColumn("sequence_id", F.when(is_last, F.col("last_sequence"))
+                         .otherwise(F.col("first_joint") + F.col("bin")))
+             .withColumn("offset", F.col("offset") + F.when(is_last, F.col("last_offset")).otherwise(0)))
+    return own.unionByName(joint.select(*results))
 
 
 def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:

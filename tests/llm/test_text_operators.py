@@ -5,6 +5,7 @@ All texts here are made up for the tests.
 
 import random
 import re
+import zlib
 from collections import Counter
 
 import numpy as np
@@ -43,19 +44,31 @@ def test_cuts_cover_the_stream_and_fit_their_class(tokens):
     assert all(n * group <= packing.CAPACITY for n, group in pieces)
 
 
-def test_packing_leaves_no_gap(spark):
-    docs = frame(spark, ODD_TEXTS * 3)
+def test_packed_pieces_are_the_documents(spark):
+    library = Tokenizer.from_file(bpe.default_vocabulary())
+    texts = ODD_TEXTS * 5 + ["word " * n for n in range(300)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(5)
     rows = packing.pack_documents(docs, bpe.SharedCodec(spark), keep_ids=True).collect()
-    places = {}
+    places, streams = {}, {}
     for r in rows:
-        assert len(r.ids) == r.length
+        assert (len(r.ids), zlib.crc32(r.ids)) == (4 * r.length, r.ids_crc32)
         places.setdefault(r.sequence_id, []).append((r.offset, r.length))
+        streams.setdefault(r.doc_id, []).append((r.start, bytes(r.ids), r.doc_tokens))
+    assert sorted(places) == list(range(len(places)))
     for pieces in places.values():
         end = 0
         for offset, length in sorted(pieces):
             assert offset == end
             end += length
         assert end <= packing.CAPACITY
+    assert len(streams) == len(texts)
+    for doc_id, pieces in streams.items():
+        ids = np.array([*library.encode(texts[doc_id] or "", add_special_tokens=False).ids, 2], "<u4").tobytes()
+        assert b"".join(piece for _, piece, _ in sorted(pieces)) == ids
+        at = 0
+        for start, piece, tokens in sorted(pieces):
+            assert (start, tokens) == (at, len(ids) // 4)
+            at += len(piece) // 4
     assert packing.pack_documents(docs.limit(0), bpe.SharedCodec(spark)).count() == 0
 
 
