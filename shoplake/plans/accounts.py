@@ -73,6 +73,12 @@ WHERE l.op <> 'D'
 """
 
 
+def deciding_changes(accounts: DataFrame, changes: DataFrame) -> DataFrame:
+    """The last applicable change of each account that has one."""
+    return first_per_key(applicable_changes(accounts, changes), ["account_id"],
+                         [F.col("changed_ts").desc(), F.col("change_seq").desc()])
+
+
 def merge_changes(accounts: DataFrame, changes: DataFrame) -> DataFrame:
     """Upsert a change feed into an account snapshot: the last applicable change decides.
 
@@ -81,9 +87,7 @@ def merge_changes(accounts: DataFrame, changes: DataFrame) -> DataFrame:
     nothing, because every applied change is then no later than the row's
     updated_ts.
     """
-    applicable = applicable_changes(accounts, changes)
-    last = first_per_key(applicable, ["account_id"],
-                         [F.col("changed_ts").desc(), F.col("change_seq").desc()])
+    last = deciding_changes(accounts, changes)
     first_insert = (changes.filter(F.col("op") == "I").groupBy("account_id")
                     .agg(F.min("changed_ts").alias("_first_insert")))
     untouched = accounts.join(last.select("account_id"), "account_id", "left_anti")
@@ -124,19 +128,24 @@ FROM o WHERE op <> 'D'
 """
 
 
-def account_history(accounts: DataFrame, changes: DataFrame) -> DataFrame:
-    """Validity-dated versions of every account from the snapshot and the change feed.
-
-    Each version is open until the account's next event; a delete closes the
-    open version and starts none.
-    """
+def account_events(accounts: DataFrame, changes: DataFrame) -> DataFrame:
+    """Everything known to have happened to accounts: snapshot rows (op S), then later changes."""
     snap = accounts.select("account_id", F.lit(0).cast("long").alias("version_seq"),
                            F.col("updated_ts").alias("ts"), F.lit("S").alias("op"),
                            "email", "country_code", "segment")
     feed = applicable_changes(accounts, changes).select(
         "account_id", F.col("change_seq").alias("version_seq"), F.col("changed_ts").alias("ts"),
         "op", "email", "country_code", "segment")
-    events = snap.unionByName(feed)
+    return snap.unionByName(feed)
+
+
+def account_history(accounts: DataFrame, changes: DataFrame) -> DataFrame:
+    """Validity-dated versions of every account from the snapshot and the change feed.
+
+    Each version is open until the account's next event; a delete closes the
+    open version and starts none.
+    """
+    events = account_events(accounts, changes)
     # The next event of the same account closes each version; the day-bucketed
     # neighbour lookup keeps an account with a long history off a single task.
     return (neighbors(events, "account_id", "ts", "version_seq", [])
