@@ -66,7 +66,7 @@ class BytePairCodec:
     tokens inside one.
     """
 
-    def __init__(self, vocabulary_json: str, remembered_words: int = 200_000):
+    def __init__(self, vocabulary_json: str, remembered_words: int = 100_000):
         spec = json.loads(vocabulary_json)
         vocabulary = spec["model"]["vocab"]
         merges = [m.split(" ") if isinstance(m, str) else m for m in spec["model"]["merges"]]

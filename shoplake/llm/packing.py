@@ -2,9 +2,9 @@
 
 Pieces are sorted into classes by length: class j holds lengths of at most
 ``capacity / j``, so any j pieces of the class fill one sequence.  Nobody has to search
-for a bin.  A piece's running number within its class and input partition alone says which
-sequence it goes to, so partitions fill their sequences independently.  Only what is left
-over, less than one sequence per class and partition, is shuffled and numbered together.
+for a bin: each input partition fills its sequences independently, in the order in which
+pieces come.  Only what is left over at its end, less than one sequence per class, is
+shuffled and fills sequences together with other partitions' pieces.
 
 Long documents are cut where classes end.  A document becomes full sequences first; the
 rest is cut at the longest length ``capacity // j`` that fits, which leaves a far shorter
@@ -82,89 +82,81 @@ def pack_documents(docs: DataFrame, codec: SharedCodec, id_col: str = "doc_id",
     empty result.
     """
     spark = docs.sparkSession
-    columns = [("doc_id", docs.schema[id_col].dataType.simpleString(), None), ("start", "long", pa.int64()),
-               ("length", "long", pa.int64()), ("ids_crc32", "long", pa.int64()),
-               ("doc_tokens", "long", pa.int64()), ("group", "long", pa.int64()),
-               ("part", "long", pa.int64()), ("number", "long", pa.int64()), ("offset", "long", pa.int64())]
-    if keep_ids:
-        columns.append(("ids", "binary", pa.binary()))
+    columns = {"doc_id": docs.schema[id_col].dataType.simpleString(), "start": "long", "length": "long",
+               "ids_crc32": "long", "doc_tokens": "long", "group": "long", "part": "long", "number": "long",
+               "sequence_id": "long", "offset": "long", **({"ids": "binary"} if keep_ids else {})}
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own, part = codec.get(), TaskContext.get().partitionId()
         closing = end_id.to_bytes(4, "little")
-        counts: dict[int, int] = {}
-        fills: dict[int, int] = {}
+        # Pieces of sequences that aren't full yet: fewer than ``group`` of each class.
+        waiting: dict[int, list[list]] = {}
+        sequences, full, held, types = part << 32, [], 0, None
 
-        def batch_of(ids: pa.Array, taken: list[int], rows: list[list]) -> pa.RecordBatch:
-            arrays = [ids.take(pa.array(taken, pa.int64()))]
-            arrays += [pa.array(v, kind) for v, (_, _, kind) in zip(rows, columns[1:])]
-            return pa.RecordBatch.from_arrays(arrays, [name for name, *_ in columns])
+        def batch_of(rows: list[list]) -> pa.RecordBatch:
+            values = zip(*rows) if rows else [[]] * len(columns)
+            return pa.RecordBatch.from_arrays([pa.array(v, t) for v, t in zip(values, types)], list(columns))
 
         for batch in batches:
-            rows, taken, held = [[] for _ in columns[1:]], [], 0
-            for row, text in enumerate(batch.column(1)):
-                ids = own.encode(text.as_py()) + closing
-                start = 0
+            types = [batch.column(0).type, *[pa.int64()] * 9, *([pa.binary()] if keep_ids else [])]
+            for doc_id, text in zip(batch.column(0), batch.column(1)):
+                ids, doc_id, start = own.encode(text.as_py()) + closing, doc_id.as_py(), 0
                 for length, group in cut_lengths(len(ids) // 4, capacity):
-                    number = counts.get(group, 0)
-                    counts[group] = number + 1
-                    # Every ``group``-th piece of a class opens a sequence.
-                    offset = fills[group] if number % group else 0
-                    fills[group] = offset + length
                     piece = ids[4 * start:4 * (start + length)]
-                    taken.append(row)
-                    values = [start, length, zlib.crc32(piece), len(ids) // 4, group, part, number, offset]
-                    if keep_ids:
-                        values.append(piece)
-                    for column, value in zip(rows, values):
-                        column.append(value)
+                    row = [doc_id, start, length, zlib.crc32(piece), len(ids) // 4, group, part, None, None, None]
+                    together = waiting.setdefault(group, [])
+                    together.append([*row, piece] if keep_ids else row)
+                    if len(together) == group:
+                        offset = 0
+                        for row in together:
+                            row[8:10] = sequences, offset
+                            offset += row[2]
+                        sequences += 1
+                        full += waiting.pop(group)
                     start += length
                 held += len(ids)
                 if held > BATCH_BYTES:
-                    yield batch_of(batch.column(0), taken, rows)
-                    rows, taken, held = [[] for _ in columns[1:]], [], 0
-            yield batch_of(batch.column(0), taken, rows)
+                    yield batch_of(full)
+                    full, held = [], 0
+        for together in waiting.values():
+            for number, row in enumerate(together):
+                row[7] = number
+            full += together
+        if types:
+            yield batch_of(full)
 
     cut = materialize(
         docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
-        .mapInArrow(pieces, ", ".join(f"`{name}` {kind}" for name, kind, _ in columns)), "pieces")
-
-    # What each partition filled by itself, and the pieces it has left of each class.
-    earlier = Window.partitionBy("group").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    parts = (cut.groupBy("group", "part").agg(F.count("*").alias("n"))
-             .select("group", "part", F.expr("n div `group`").alias("bins"), (F.col("n") % F.col("group")).alias("left"))
-             .withColumn("bins_before", F.coalesce(F.sum("bins").over(earlier), F.lit(0)))
-             .withColumn("left_before", F.coalesce(F.sum("left").over(earlier), F.lit(0)))).checkpoint()
-    totals = parts.groupBy("group").agg(F.sum("bins").alias("bins"), F.sum("left").alias("left")).collect()
-    layout, sequences = [], 0
-    for group, bins, left in sorted(totals):
-        layout.append((group, sequences, sequences + bins, left // group))
-        sequences += bins + left // group
-    schema = "`group` long, first_own long, first_joint long, joint_bins long"
-    plan = spark.createDataFrame(layout, schema)
-    numbered = (cut.join(parts, ["group", "part"]).join(F.broadcast(plan), "group")
-                .withColumn("over", F.col("number") - F.col("bins") * F.col("group")))
+        .mapInArrow(pieces, ", ".join(f"`{name}` {kind}" for name, kind in columns.items())), "pieces")
     results = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset",
                *(["ids"] if keep_ids else [])]
-    own = numbered.filter("over < 0").withColumn(
-        "sequence_id", F.col("first_own") + F.col("bins_before") + F.expr("number div `group`")).select(*results)
 
-    # Left-over pieces, fewer than a sequence per class and partition, are numbered together.
-    joint = (numbered.filter("over >= 0").withColumn("number", F.col("over") + F.col("left_before"))
-             .withColumn("bin", F.expr("number div `group`")))
-    fills = {r["group"]: r["n"] for r in joint.filter("bin = joint_bins").groupBy("group")
+    # Left-over pieces are numbered across partitions and fill sequences together.  Their
+    # sequences count down from -1, so they never meet those of the partitions.
+    left = cut.filter("sequence_id is null").drop("sequence_id", "offset")
+    earlier = Window.partitionBy("group").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = (left.groupBy("group", "part").agg(F.count("*").alias("n"))
+             .withColumn("before", F.coalesce(F.sum("n").over(earlier), F.lit(0)))).checkpoint()
+    layout, sequences = [], 0
+    for group, n in sorted(parts.groupBy("group").agg(F.sum("n")).collect()):
+        layout.append((group, sequences, n // group))
+        sequences += n // group
+    numbered = (left.join(parts.drop("n"), ["group", "part"])
+                .withColumn("number", F.col("number") + F.col("before"))
+                .withColumn("bin", F.expr("number div `group`"))
+                .join(F.broadcast(spark.createDataFrame(layout, "`group` long, first long, bins long")), "group"))
+    fills = {r["group"]: r["n"] for r in numbered.filter("bin = bins").groupBy("group")
              .agg(F.sum("length").alias("n")).collect()}
-    placed = _combine_partial(fills, capacity, sequences)
-    last = spark.createDataFrame([(group, *place) for group, place in placed.items()],
-                                 "`group` long, last_sequence long, last_offset long")
+    placed = spark.createDataFrame(
+        [(group, *place) for group, place in _combine_partial(fills, capacity, sequences).items()],
+        "`group` long, last_sequence long, last_offset long")
     in_bin = Window.partitionBy("group", "bin").orderBy("number")
-    is_last = F.col("bin") == F.col("joint_bins")
-    joint = (joint.withColumn("offset", F.sum("length").over(in_bin) - F.col("length"))
-             .join(F.broadcast(last), "group", "left")
-             .withColumn("sequence_id", F.when(is_last, F.col("last_sequence"))
-                         .otherwise(F.col("first_joint") + F.col("bin")))
+    is_last = F.col("bin") == F.col("bins")
+    joint = (numbered.withColumn("offset", F.sum("length").over(in_bin) - F.col("length"))
+             .join(F.broadcast(placed), "group", "left")
+             .withColumn("sequence_id", -1 - F.when(is_last, F.col("last_sequence")).otherwise(F.col("first") + F.col("bin")))
              .withColumn("offset", F.col("offset") + F.when(is_last, F.col("last_offset")).otherwise(0)))
-    return own.unionByName(joint.select(*results))
+    return cut.filter("sequence_id is not null").select(*results).unionByName(joint.select(*results))
 
 
 def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -54,13 +54,14 @@ def test_packed_pieces_are_the_documents(spark):
         assert (len(r.ids), zlib.crc32(r.ids)) == (4 * r.length, r.ids_crc32)
         places.setdefault(r.sequence_id, []).append((r.offset, r.length))
         streams.setdefault(r.doc_id, []).append((r.start, bytes(r.ids), r.doc_tokens))
-    assert sorted(places) == list(range(len(places)))
     for pieces in places.values():
         end = 0
         for offset, length in sorted(pieces):
             assert offset == end
             end += length
         assert end <= packing.CAPACITY
+    # Padding stays small: only the last sequences of the classes are not full.
+    assert len(places) <= 1.1 * sum(r.length for r in rows) / packing.CAPACITY + 1
     assert len(streams) == len(texts)
     for doc_id, pieces in streams.items():
         ids = np.array([*library.encode(texts[doc_id] or "", add_special_tokens=False).ids, 2], "<u4").tobytes()
