@@ -4,7 +4,8 @@ A text is the first layer on a worklist.  Every layer is searched with the same
 and then unwrapped: percent escapes, Unicode and HTML number escapes, and base64 runs,
 whose bytes may be compressed.  What comes out is a new layer, until nothing new appears.
 A layer that was already seen at the same place is not searched again, so encodings that
-decode to themselves end.  Each character of a layer knows which stretch of the original
+decode to themselves end.  Escapes of escapes can nest thousands deep in a short text, so
+after a few layers the rest of them are resolved in one pass.  Each character of a layer knows which stretch of the original
 text it came from, so findings are always reported as positions there.
 
 Bytes needn't be text.  All patterns are ASCII, so bytes are read as one character each,
@@ -41,6 +42,9 @@ LEAST_VALUE, LEAST_ACCESS = 12, 18
 
 PERCENT = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
 ESCAPE = re.compile(r"(?:\\u[0-9A-Fa-f]{4})+|\\x[0-9A-Fa-f]{2}|&#[0-9]{1,7};|&#[xX][0-9A-Fa-f]{1,6};")
+OPENING = re.compile(rb"[%\\&]")
+CLOSED = re.compile(rb"(?:%|\\x)([0-9A-Fa-f]{2})\Z|\\u([0-9A-Fa-f]{4})\Z|&#[xX]([0-9A-Fa-f]{1,6});\Z|&#([0-9]{1,7});\Z")
+LONGEST_ESCAPE = len("&#1234567;")
 # A run goes on over line breaks.  A short line that more words follow is prose, unless padding ends it.
 BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}+(?:[ \t]*(?:\r\n?|\n)[ \t]*"
                     r"(?:[A-Za-z0-9+/_-]{16,}+|[A-Za-z0-9+/_-]++(?:(?==)|(?![ \t]+\S))))*+={0,2}")
@@ -62,12 +66,13 @@ class Layer:
 
     ``place`` gives the original stretch behind the characters from a start to before an
     end.  ``data`` are the bytes that the text was read from, one per character.  All of a
-    ``flat`` layer, such as an unpacked one, has the same original stretch.
+    ``flat`` layer, such as an unpacked one, has the same original stretch.  ``escapes``
+    counts the layers of escapes taken off in a row.
     """
 
     def __init__(self, text: str, place: Callable[[int, int], tuple[int, int]] = lambda start, end: (start, end),
-                 data: bytes = b"", flat: bool = False):
-        self.text, self.place, self.data, self.flat = text, place, data, flat
+                 data: bytes = b"", flat: bool = False, escapes: int = 0):
+        self.text, self.place, self.data, self.flat, self.escapes = text, place, data, flat, escapes
 
 
 def base_spans(text: str) -> list[Span]:
@@ -98,7 +103,7 @@ def _replaced(layer: Layer, pattern: re.Pattern, decode) -> Layer | None:
     """The layer with every match of ``pattern`` decoded, or None without any match."""
     if layer.flat:
         text, count = pattern.subn(decode, layer.text)
-        return Layer(text, layer.place, flat=True) if count else None
+        return Layer(text, layer.place, flat=True, escapes=layer.escapes + 1) if count else None
     pieces, starts, ends, at = [], [], [], 0
     for m in pattern.finditer(layer.text):
         for k in range(at, m.start()):
@@ -123,7 +128,47 @@ def _replaced(layer: Layer, pattern: re.Pattern, decode) -> Layer | None:
         start, end = layer.place(k, k + 1)
         starts.append(start)
         ends.append(end)
-    return Layer("".join([*pieces, layer.text[at:]]), lambda start, end: (starts[start], ends[end - 1]))
+    return Layer("".join([*pieces, layer.text[at:]]), lambda start, end: (starts[start], ends[end - 1]),
+                 escapes=layer.escapes + 1)
+
+
+def _settled(layer: Layer) -> Layer | None:
+    """The layer with all escapes resolved, or None without any.
+
+    Escapes that only appear once others are decoded are resolved in the same pass: each
+    character is added to what is decoded so far, whose end may then be an escape again.
+    Characters beyond Latin-1 become question marks, since no credential holds either.
+    """
+    data, out, at, changed = layer.text.encode("latin-1", "replace"), bytearray(), 0, False
+    starts, ends = array("q"), array("q")
+
+    def copy(stop: int) -> None:
+        out.extend(data[at:stop])
+        if not layer.flat:
+            for k in range(at, stop):
+                start, end = layer.place(k, k + 1)
+                starts.append(start)
+                ends.append(end)
+
+    while at < len(data):
+        if not OPENING.search(out, max(0, len(out) - LONGEST_ESCAPE + 1)):
+            opening = OPENING.search(data, at)
+            stop = opening.start() if opening else len(data)
+            copy(stop)
+            at = stop
+            if opening is None:
+                break
+        copy(at + 1)
+        at += 1
+        while m := CLOSED.search(out, max(0, len(out) - LONGEST_ESCAPE)):
+            code = int(m.group(m.lastindex), 10 if m.lastindex == 4 else 16)
+            first, changed = m.start(), True
+            out[first:] = bytes([code if code < 256 else ord("?")])
+            if not layer.flat:
+                ends[first] = ends[-1]
+                del starts[first + 1:], ends[first + 1:]
+    place = layer.place if layer.flat else lambda start, end: (starts[start], ends[end - 1])
+    return Layer(out.decode("latin-1"), place, flat=layer.flat, escapes=layer.escapes + 1) if changed else None
 
 
 def _unpacked(layer: Layer, limit: int, found: set[Span]) -> Iterator[Layer]:
@@ -181,14 +226,20 @@ def _decoded(layer: Layer) -> Iterator[Layer]:
             yield Layer(data.decode("latin-1"), place, data)
 
 
-def _unwrapped(layer: Layer) -> Iterator[Layer | None]:
-    """The layers right under ``layer`` but for unpacked ones."""
+def _unwrapped(layer: Layer, single_escapes: int = 4) -> Iterator[Layer | None]:
+    """The layers right under ``layer`` but for unpacked ones.
+
+    After ``single_escapes`` layers of escapes, the next one has none left.
+    """
     parts = [layer]
     if layer.data and not layer.flat:
         # No credential goes on over other bytes, and mapping these would take long.
         parts = (Layer(m.group(), lambda start, end, at=m.start(): layer.place(at + start, at + end))
                  for m in PRINTABLE.finditer(layer.text))
     for part in parts:
+        if part.escapes >= single_escapes:
+            yield _settled(part)
+            continue
         if "%" in part.text:
             yield _replaced(part, PERCENT, lambda m: bytes.fromhex(m.group().replace("%", "")).decode("utf-8", "replace"))
         if "\\" in part.text or "&#" in part.text:
