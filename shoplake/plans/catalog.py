@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.functions import udtf
+from pyspark.sql.functions import arrow_udtf
 
 from shoplake.functions.cleaning import code_points, fold_text, line_value
 from shoplake.operators.knn import cosine_top_k
@@ -93,21 +96,22 @@ def _paragraphs(text: str):
         yield "\n".join(run).strip()
 
 
-@udtf(returnType="chunk_no: int, chunk: string, n_chars: int")
+@arrow_udtf(returnType="doc_id: bigint, chunk_no: int, chunk: string, n_chars: int")
 class SplitParagraphs:
-    """A one-to-many function: each text yields one row per paragraph."""
+    """A one-to-many function over batches of (id, text): each text yields one row per paragraph."""
 
-    def eval(self, text: str | None):
-        if text is None:
-            return
-        for i, chunk in enumerate(_paragraphs(text)):
-            yield i, chunk, len(chunk)
+    def eval(self, documents: pa.RecordBatch) -> Iterator[pa.Table]:
+        ids, texts = documents.columns
+        rows = [(doc_id, number, chunk, len(chunk)) for doc_id, text in zip(ids.to_pylist(), texts) if text.is_valid
+                for number, chunk in enumerate(_paragraphs(text.as_py()))]
+        columns = zip(*rows) if rows else [()] * 4
+        yield pa.table([pa.array(column, kind) for column, kind in zip(
+            columns, (pa.int64(), pa.int32(), pa.string(), pa.int32()))], ["doc_id", "chunk_no", "chunk", "n_chars"])
 
 
 def paragraphs(documents: DataFrame, splitter=SplitParagraphs) -> DataFrame:
-    """Each document's paragraphs, numbered in text order, via a table function."""
-    return documents.select("doc_id", "text").lateralJoin(
-        splitter(F.col("text").outer())).select("doc_id", "chunk_no", "chunk", "n_chars")
+    """Each document's paragraphs, numbered in text order, via a table function called once per batch."""
+    return splitter(documents.select("doc_id", "text").asTable())
 
 
 def udf_table(spark: SparkSession, base: str) -> DataFrame:

@@ -9,9 +9,11 @@ same tables as one clean run.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -370,42 +372,60 @@ def nightly_refresh(spark: SparkSession, base: str) -> DataFrame:
 
 # ---------------------------------------------------------------- profiling
 
-def profile_table(df: DataFrame, table_name: str) -> DataFrame:
+def value_digest(name: str, kind: T.DataType) -> Column:
+    """16 bytes that are the same for equal values only; null for null.
+
+    In a column of floating-point numbers, both zeros are equal, as are all NaNs.
+    """
+    value = F.col(f"`{name}`")
+    if isinstance(kind, (T.FloatType, T.DoubleType)):
+        value = F.when(value == 0, F.lit(0).cast(kind)).otherwise(value)
+    elif isinstance(kind, T.TimestampType):
+        value = F.unix_micros(value)
+    elif isinstance(kind, (T.ArrayType, T.StructType)):
+        value = F.to_json(value, {"ignoreNullFields": "false"})
+    return F.unhex(F.md5(value if isinstance(kind, T.BinaryType) else value.cast("string")))
+
+
+def column_digests(df: DataFrame, table_name: str) -> DataFrame:
+    """One small row per value, (``table_name``, ``column_no``, ``digest``); number -1 stands for the whole row."""
+    digests = [value_digest(field.name, field.dataType) for field in df.schema]
+    # Ones and zeros tell a null from any digest.
+    whole = F.unhex(F.md5(F.concat(*(F.coalesce(F.concat(F.lit(b"\1"), F.col(f"_{i}")), F.lit(b"\0"))
+                                     for i in range(len(digests))))))
+    entries = [F.struct(F.lit(i).alias("column_no"), digest.alias("digest"))
+               for i, digest in [(-1, whole), *((i, F.col(f"_{i}")) for i in range(len(digests)))]]
+    return (df.select(*(digest.alias(f"_{i}") for i, digest in enumerate(digests)))
+            .select(F.lit(table_name).alias("table_name"), F.inline(F.array(*entries))))
+
+
+def quality_report(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Rows, nulls and exact distinct values per column, plus repeated rows and keys.
 
-    One aggregation per table; Spark compares NaN as one value and arrays
-    element by element in its distinct counts.
+    All columns of all tables are counted in one aggregation of value digests.  Equal
+    digests merge before the shuffle, so frequent values cost little.
     """
-    cols = df.columns
-    key = cols[0]
-    aggs = [F.count(F.lit(1)).alias("_rows"),
-            F.count_distinct(F.struct(*cols)).alias("_distinct_rows"),
-            (F.count_distinct(key) + F.max(F.col(key).isNull().cast("int"))).alias("_keys")]
-    for i, c in enumerate(cols):
-        aggs += [F.count(F.when(F.col(c).isNull(), 1)).alias(f"_n{i}"),
-                 F.count_distinct(c).alias(f"_d{i}")]
-    stats = df.agg(*aggs)
-    per_column = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"_n{i}").alias("nulls"),
-                                    F.col(f"_d{i}").alias("distinct_values"))
-                           for i, c in enumerate(cols)])
-    return stats.select(F.lit(table_name).alias("table_name"), F.inline(per_column),
-                        F.col("_rows").alias("rows"),
-                        (F.col("_rows") - F.col("_distinct_rows")).alias("repeated_rows"),
-                        (F.col("_rows") - F.col("_keys")).alias("key_repeats")).select(
-        "table_name", "column_name", "rows", "nulls", "distinct_values", "repeated_rows", "key_repeats")
-
-
-def quality_report(spark: SparkSession, base: str, tables=SHOP_TABLES) -> DataFrame:
-    """Profile every column of the raw shop tables."""
-    out = None
-    for name in tables:
-        prof = profile_table(read_table(spark, base, name), name)
-        out = prof if out is None else out.unionByName(prof)
-    return out
+    values = reduce(DataFrame.unionByName, (column_digests(df, name) for name, df in tables.items()))
+    counts = (values.groupBy("table_name", "column_no", "digest").agg(F.count(F.lit(1)).alias("n"))
+              .groupBy("table_name", "column_no").agg(
+                  F.sum("n").alias("rows"), F.count("digest").alias("distinct_values"),
+                  F.coalesce(F.sum(F.when(F.col("digest").isNull(), F.col("n"))), F.lit(0)).alias("nulls")))
+    # From here on there is one row per column, those of empty tables included.
+    columns = values.sparkSession.createDataFrame(
+        [(name, number, column) for name, df in tables.items() for number, column in [(-1, ""), *enumerate(df.columns)]],
+        "table_name string, column_no int, column_name string")
+    counts = columns.join(counts, ["table_name", "column_no"], "left").fillna(0, ["rows", "nulls", "distinct_values"])
+    table = Window.partitionBy("table_name")
+    of = lambda number, value: F.max(F.when(F.col("column_no") == number, value)).over(table)
+    keys = F.col("distinct_values") + (F.col("nulls") > 0).cast("long")
+    return (counts.withColumn("repeated_rows", F.col("rows") - of(-1, F.col("distinct_values")))
+            .withColumn("key_repeats", F.col("rows") - of(0, keys)).filter("column_no >= 0")
+            .select("table_name", "column_name", "rows", "nulls", "distinct_values", "repeated_rows", "key_repeats"))
 
 
 def data_quality_report(spark: SparkSession, base: str) -> DataFrame:
-    return quality_report(spark, base)
+    """Profile every column of the raw shop tables."""
+    return quality_report({name: read_table(spark, base, name) for name in SHOP_TABLES})
 
 
 # ---------------------------------------------------------------- partitioned sink

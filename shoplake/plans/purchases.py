@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoplake.functions.cleaning import line_value, upper_code
@@ -30,28 +33,22 @@ _QUOTED = f"""(SELECT p.*, upper(trim(p.currency)) AS cur,
 
 # ---------------------------------------------------------------- statistics
 
-def _percentiles_by_distinct_values(df: DataFrame, keys: list[str], value: str,
-                                    ps: dict[str, float]) -> DataFrame:
-    """Exact percentiles from (group, value) counts and one ordered pass per group."""
-    freq = df.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_c"))
-    w = Window.partitionBy(*keys).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
-    freq = (freq.withColumn("_end", F.sum("_c").over(w))
-            .withColumn("_n", F.sum("_c").over(Window.partitionBy(*keys)))
-            .withColumn("_start", F.col("_end") - F.col("_c")))
+def _values_at(counted: DataFrame, keys: list[str], order: list[str], value: Column,
+               ps: dict[str, float]) -> DataFrame:
+    """Percentiles of groups given as counts ``_c`` of equal values, in the order of ``order``."""
+    w = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    counted = (counted.withColumn("_end", F.sum("_c").over(w))
+               .withColumn("_n", F.sum("_c").over(Window.partitionBy(*keys)))
+               .withColumn("_start", F.col("_end") - F.col("_c")))
     aggs = []
     for name, p in ps.items():
         pos = F.lit(p) * (F.col("_n") - 1)
-        lo, hi = F.floor(pos), F.ceil(pos)
         holds = lambda i: (F.col("_start") <= i) & (i < F.col("_end"))
-        v = F.col(value).cast("double")
-        aggs += [F.max(F.when(holds(lo), v)).alias(f"_{name}_lo"),
-                 F.max(F.when(holds(hi), v)).alias(f"_{name}_hi"),
-                 F.max(pos - lo).alias(f"_{name}_frac")]
-    out = freq.groupBy(*keys).agg(*aggs)
-    for name in ps:
-        lo, hi, frac = F.col(f"_{name}_lo"), F.col(f"_{name}_hi"), F.col(f"_{name}_frac")
-        out = out.withColumn(name, lo + (hi - lo) * frac)
-    return out.select(*keys, *ps)
+        aggs += [F.max(F.when(holds(F.floor(pos)), value)).alias(f"_{name}_lo"),
+                 F.max(F.when(holds(F.ceil(pos)), value)).alias(f"_{name}_hi"),
+                 F.max(pos - F.floor(pos)).alias(f"_{name}_frac")]
+    between = lambda name: F.col(f"_{name}_lo") + (F.col(f"_{name}_hi") - F.col(f"_{name}_lo")) * F.col(f"_{name}_frac")
+    return counted.groupBy(*keys).agg(*aggs).select(*keys, *(between(name).alias(name) for name in ps))
 
 
 def exact_percentiles(df: DataFrame, keys: list[str], value: str, ps: dict[str, float],
@@ -62,59 +59,29 @@ def exact_percentiles(df: DataFrame, keys: list[str], value: str, ps: dict[str,
 
     1. a mergeable percentile sketch per group (rank error at most n/accuracy)
        brackets each target rank with two values;
-    2. one pass counts, per group, the rows below each bracket exactly and
-       keeps only the rows inside it (about 4n/accuracy rows);
-    3. those few candidates are ordered to read off the exact values at the
-       two neighbouring ranks.
+    2. one pass for all percentiles keeps the values inside any bracket (about
+       4n/accuracy rows for each) and replaces every other value by the nearest bracket
+       bound below it, so that equal ones merge before the shuffle;
+    3. the counts of these few values, in order, give the exact ranks.
 
-    Groups whose bracket fails the exact rank check (never expected) are
-    recomputed from their (value, count) table instead.
+    Groups where a rank falls outside its bracket (never expected) are recomputed from
+    all their values instead.
     """
     v = df.select(*keys, F.col(value).cast("double").alias("_v")).filter(F.col("_v").isNotNull())
     eps = 2.0 / accuracy
-    names = list(ps)
-    probs = []
-    for p in ps.values():
-        probs += [max(0.0, p - eps), min(1.0, p + eps)]
-    sketch = v.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"),
-                                  F.percentile_approx("_v", probs, accuracy).alias("_q"))
-    rows = v.join(sketch, keys)
-    parts = []
-    for i, name in enumerate(names):
-        p = ps[name]
-        lo_b, hi_b = F.col("_q")[2 * i], F.col("_q")[2 * i + 1]
-        pos = F.lit(p) * (F.col("_n") - 1)
-        inside = (F.col("_v") >= lo_b) & (F.col("_v") <= hi_b)
-        below = (rows.groupBy(*keys).agg(F.count(F.when(F.col("_v") < lo_b, 1)).alias("_below"),
-                                         F.count(F.when(inside, 1)).alias("_inside"),
-                                         F.first("_n").alias("_n"))
-                 .withColumn("_lo", F.floor(F.lit(p) * (F.col("_n") - 1)))
-                 .withColumn("_hi", F.ceil(F.lit(p) * (F.col("_n") - 1)))
-                 .withColumn("_ok", (F.col("_below") <= F.col("_lo"))
-                             & (F.col("_below") + F.col("_inside") > F.col("_hi"))))
-        cands = rows.filter(inside).select(*keys, "_v", pos.alias("_pos"))
-        w = Window.partitionBy(*keys).orderBy("_v")
-        ranked = (cands.withColumn("_r", F.row_number().over(w) - 1)
-                  .join(below.select(*keys, "_below", "_ok"), keys)
-                  .withColumn("_rank", F.col("_r") + F.col("_below")))
-        picked = ranked.groupBy(*keys).agg(
-            F.max(F.when(F.col("_rank") == F.floor("_pos"), F.col("_v"))).alias("_a"),
-            F.max(F.when(F.col("_rank") == F.ceil("_pos"), F.col("_v"))).alias("_b"),
-            F.max(F.col("_pos") - F.floor("_pos")).alias("_f"),
-            F.min(F.col("_ok").cast("int")).alias("_ok"))
-        parts.append(picked.select(*keys, (F.col("_a") + (F.col("_b") - F.col("_a")) * F.col("_f"))
-                                   .alias(name), (F.col("_ok") == 1).alias(f"_ok_{name}")))
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.join(part, keys, "full")
-    all_ok = F.lit(True)
-    for name in names:
-        all_ok = all_ok & F.coalesce(F.col(f"_ok_{name}"), F.lit(False))
-    good = out.filter(all_ok).select(*keys, *names)
-    groups = v.select(*keys).distinct()
-    redo = groups.join(good.select(*keys), keys, "left_anti")
-    fallback = _percentiles_by_distinct_values(v.join(redo, keys, "left_semi"), keys, "_v", ps)
-    return good.unionByName(fallback)
+    probs = [bound for p in ps.values() for bound in (max(0.0, p - eps), min(1.0, p + eps))]
+    sketch = v.groupBy(*keys).agg(F.percentile_approx("_v", probs, accuracy).alias("_q"))
+    bounds = [F.col("_q")[i] for i in range(len(probs))]
+    inside = reduce(or_, ((F.col("_v") >= low) & (F.col("_v") <= high) for low, high in zip(bounds[::2], bounds[1::2])))
+    below = F.greatest(*(F.when(bound < F.col("_v"), bound) for bound in bounds))
+    counted = (v.join(sketch, keys)
+               .select(*keys, F.when(inside, F.col("_v")).otherwise(below).alias("_slot"), (~inside).alias("_merged"))
+               .groupBy(*keys, "_slot", "_merged").agg(F.count(F.lit(1)).alias("_c")))
+    found = _values_at(counted, keys, ["_slot", "_merged"], F.when(~F.col("_merged"), F.col("_slot")), ps)
+    missed = reduce(or_, (F.col(name).isNull() for name in ps))
+    redo = v.join(found.filter(missed).select(*keys), keys, "left_semi")
+    every_value = redo.groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_c"))
+    return found.filter(~missed).unionByName(_values_at(every_value, keys, ["_v"], F.col("_v"), ps))
 
 
 TOTALS_BY_CURRENCY_SQL = f"""

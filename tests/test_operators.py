@@ -18,6 +18,7 @@ from shoplake.operators.graph import (
 from shoplake.operators.knn import cosine_top_k
 from shoplake.operators.ranking import rank_within
 from shoplake.operators.sequence import neighbors, running_sum, sessionize
+from shoplake.plans.ingest import quality_report
 from shoplake.plans.purchases import exact_percentiles, global_ntile
 
 T0 = dt.datetime(2025, 3, 1, 22, 0)
@@ -213,3 +214,24 @@ def test_exact_percentiles_stay_exact_with_a_coarse_sketch(spark):
         vals = [v for gg, v in rows if gg == g]
         assert got[g] == pytest.approx((float(np.percentile(vals, 50)), float(np.percentile(vals, 90))),
                                        rel=1e-12)
+
+
+def test_percentiles_of_tiny_and_repeated_groups(spark):
+    groups = {"one": [3.0], "two": [1.0, 2.0], "same": [5.0] * 400, "far": [0.0] * 300 + [1e9] * 300, "none": [None]}
+    df = spark.createDataFrame([(g, v) for g, values in groups.items() for v in values], "g string, v double")
+    ps = {"p0": 0.0, "p50": 0.5, "p90": 0.9, "p100": 1.0}
+    got = {r.g: tuple(r)[1:] for r in exact_percentiles(df, ["g"], "v", ps, accuracy=20).collect()}
+    assert got == {g: tuple(float(np.percentile(values, 100 * p)) for p in ps.values())
+                   for g, values in groups.items() if g != "none"}
+
+
+def test_profile_of_odd_values(spark):
+    odd = spark.createDataFrame(
+        [(1, 0.0, ["a,b"], "", None), (1, -0.0, ["a", "b"], None, None), (None, float("nan"), None, "\0", None),
+         (None, float("nan"), None, "\0", None), (2, None, [None], "x", None)],
+        "k long, `x.y` double, list array<string>, s string, empty string")
+    report = {(r.table_name, r.column_name): tuple(r)[2:] for r in
+              quality_report({"odd": odd, "none": odd.limit(0)}).collect()}
+    assert report == {("odd", "k"): (5, 2, 2, 1, 2), ("odd", "x.y"): (5, 1, 2, 1, 2), ("odd", "list"): (5, 2, 3, 1, 2),
+                      ("odd", "s"): (5, 1, 3, 1, 2), ("odd", "empty"): (5, 5, 0, 1, 2),
+                      **{("none", column): (0, 0, 0, 0, 0) for column in odd.columns}}

@@ -2,7 +2,7 @@
 
 import re
 
-from shoplake.plans import events, purchases, star
+from shoplake.plans import catalog, events, purchases, star
 
 
 def _plan(df) -> str:
@@ -57,3 +57,8 @@ def test_broadcast_only_under_the_size_limit(spark):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
     assert "BroadcastExchange" in under
     assert "BroadcastExchange" not in over
+
+
+def test_paragraphs_are_split_where_the_documents_are_read(spark, medium):
+    plan = _plan(catalog.udf_table(spark, medium))
+    assert "ArrowEvalPythonUDTF" in plan and "Exchange" not in plan
