@@ -24,6 +24,7 @@ from shoplake.streaming.sinks import DELETED, read_latest
 # All times are microseconds since 1970.
 STRETCH_OUTPUT = "account_id long, day long, start long, last long, events long, purchases long, _deleted boolean"
 DAY_US = 86_400_000_000
+STRETCH_KEYS = ["account_id", "day", "start"]
 
 Stretch = tuple[int, int, int, int]
 
@@ -83,8 +84,8 @@ def day_stretches(events: DataFrame, gap_minutes: int) -> DataFrame:
 
 def read_sessions(spark: SparkSession, target: str, gap_minutes: int = 30) -> DataFrame:
     """Current sessions of a table that the changes of :func:`day_stretches` were written to."""
-    columns = ["account_id", "day", "start", "last", "events", "purchases"]
-    stretches = read_latest(spark, target, ["account_id", "day", "start"], columns)
+    columns = [*STRETCH_KEYS, "last", "events", "purchases"]
+    stretches = read_latest(spark, target, STRETCH_KEYS, columns)
     gap, day = gap_minutes * 60_000_000, F.col("day")
     linked = neighbors(stretches, "account_id", "start", "last", ["last"], bucket=day).withColumn(
         "opens", F.coalesce((F.col("start") > F.col("prev_last") + gap).cast("int"), F.lit(1)))
