@@ -1,53 +1,15 @@
-"""Exact k-nearest neighbours by cosine similarity, computed block by block.
+"""Exact k-nearest neighbours by cosine similarity.
 
-Vectors are unit-normalized and dealt into ``B`` blocks of bounded size.
-Each task receives one (left block, right block) pair -- every vector is
-replicated to ``B`` pair keys, like the rows and columns of a distributed
-matrix product -- multiplies the two blocks with numpy, and keeps only the
-``k`` best candidates of each left vector.  A final top-k over the ``B``
-candidate lists per vector gives the exact answer.  No task holds more than
-two blocks, and no similarity is ever materialized as a row beyond the
-per-block top-k.
+Vectors are scaled to unit length; their inner products are then the cosines, and
+:func:`shoplake.operators.products.top_products` finds the highest over all pairs.
 """
 
 from __future__ import annotations
 
-import math
-
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-CANDIDATE_SCHEMA = T.StructType([
-    T.StructField("vec_id", T.LongType()),
-    T.StructField("neighbor_id", T.LongType()),
-    T.StructField("cosine", T.DoubleType()),
-])
-
 
-def _block_top_k(k: int):
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        left = pdf[pdf["_side"] == 0]
-        right = pdf[pdf["_side"] == 1]
-        if left.empty or right.empty:
-            return pd.DataFrame({"vec_id": [], "neighbor_id": [], "cosine": []})
-        a = np.stack(left["unit"].to_numpy())
-        b = np.stack(right["unit"].to_numpy())
-        a_ids = left["vec_id"].to_numpy()
-        b_ids = right["vec_id"].to_numpy()
-        sims = a @ b.T
-        sims[a_ids[:, None] == b_ids[None, :]] = -np.inf
-        take = min(k, len(b_ids))
-        # Highest similarity first, smaller neighbour id on ties.
-        order = np.lexsort((np.broadcast_to(b_ids, sims.shape), -sims), axis=1)[:, :take]
-        rows = np.repeat(a_ids, take)
-        nbrs = b_ids[order].ravel()
-        vals = np.take_along_axis(sims, order, axis=1).ravel()
-        keep = np.isfinite(vals)
-        return pd.DataFrame({"vec_id": rows[keep], "neighbor_id": nbrs[keep], "cosine": vals[keep]})
-    return run
+from shoplake.operators.products import top_products
 
 
 def cosine_top_k(vectors: DataFrame, id_col: str, vec_col: str, k: int = 5,
@@ -62,21 +24,8 @@ def cosine_top_k(vectors: DataFrame, id_col: str, vec_col: str, k: int = 5,
     v = v.filter(F.col("e").isNotNull() & (F.size("e") > 0)
                  & ~F.exists("e", lambda x: x.isNull()))
     norm = F.sqrt(F.aggregate("e", F.lit(0.0), lambda acc, x: acc + x.cast("double") * x.cast("double")))
-    v = v.withColumn("_norm", norm).filter(F.col("_norm") > 0)
-    v = v.select("vec_id", F.size("e").alias("_dims"),
-                 F.transform("e", lambda x: x.cast("double") / F.col("_norm")).alias("unit"))
-    n = v.count()
-    blocks = max(1, math.ceil(n / block_rows))
-    v = v.withColumn("_block", F.pmod(F.xxhash64("vec_id"), F.lit(blocks)))
-    others = F.sequence(F.lit(0), F.lit(blocks - 1))
-    left = v.select("vec_id", "_dims", "unit", F.col("_block").alias("_lb"),
-                    F.explode(others).alias("_rb"), F.lit(0).alias("_side"))
-    right = v.select("vec_id", "_dims", "unit", F.explode(others).alias("_lb"),
-                     F.col("_block").alias("_rb"), F.lit(1).alias("_side"))
-    pairs = left.unionByName(right)
-    cands = (pairs.groupBy("_dims", "_lb", "_rb")
-             .applyInPandas(_block_top_k(k), CANDIDATE_SCHEMA))
-    w = Window.partitionBy("vec_id").orderBy(F.col("cosine").desc(), F.col("neighbor_id"))
-    return (cands.withColumn("position", F.row_number().over(w).cast("int"))
-            .filter(F.col("position") <= k)
-            .select("vec_id", "position", "neighbor_id", "cosine"))
+    # A vector with NaN or an infinite element has no direction.
+    v = v.withColumn("_norm", norm).filter((F.col("_norm") > 0) & (F.col("_norm") < float("inf")))
+    units = v.select(F.col("vec_id").alias("id"),
+                     F.transform("e", lambda x: x.cast("double") / F.col("_norm")).alias("vector"))
+    return top_products(units, None, k, block_rows).toDF("vec_id", "position", "neighbor_id", "cosine")

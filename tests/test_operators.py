@@ -17,6 +17,7 @@ from shoplake.operators.graph import (
     connected_components, damped_rank_single_link, follow_pointers)
 from shoplake.operators.knn import cosine_top_k
 from shoplake.operators.ranking import rank_within
+from shoplake.operators.products import top_products
 from shoplake.operators.sequence import neighbors, running_sum, sessionize
 from shoplake.plans.ingest import quality_report
 from shoplake.plans.purchases import exact_percentiles, global_ntile
@@ -186,6 +187,23 @@ def test_cosine_top_k_matches_numpy(spark):
     assert len(got) == 120 * 5
 
 
+def test_top_products_over_many_blocks(spark):
+    """Ties, vectors of two lengths and several blocks, without a copy of each vector per block."""
+    rng = np.random.default_rng(2)
+    rows = [(i, [float(x) for x in rng.integers(-2, 3, size=3 + i % 2)]) for i in range(150)]
+    vectors = spark.createDataFrame(rows, "id long, vector array<double>")
+    for right in (None, vectors.filter("id >= 40")):
+        best = top_products(vectors, right, k=4, block_rows=16)
+        want = set()
+        for i, v in rows:
+            scores = [(-float(np.dot(v, w)), j) for j, w in rows
+                      if len(v) == len(w) and (i != j if right is None else j >= 40)]
+            want |= {(i, place, j, -score) for place, (score, j) in enumerate(sorted(scores)[:4], 1)}
+        assert {tuple(r) for r in best.collect()} == want
+        plan = best._jdf.queryExecution().executedPlan().toString()
+        assert "CartesianProduct" in plan and "Generate" not in plan
+
+
 def test_exact_percentiles_match_numpy(spark):
     rng = random.Random(8)
     rows = [(rng.choice("ab"), float(rng.randint(0, 50))) for _ in range(333)] + [("c", 7.0)]
