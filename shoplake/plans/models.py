@@ -13,14 +13,15 @@ from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.recommendation import ALS
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplake.operators.keys import bounded_broadcast
+from shoplake.operators.products import top_products
 from shoplake.operators.ranking import positions
 from shoplake.operators.sequence import running_sum
 from shoplake.plans.common import (
     booked_purchases, clean_purchases, distinct_lines, events_once, with_usd_quote)
+from shoplake.session import ensure_checkpoint_dir
 from shoplake.sources.tables import Tables
 from shoplake.sources.warehouse import table_location
 
@@ -256,54 +257,60 @@ def dense_index(ids: DataFrame, column: str, out: str) -> DataFrame:
     return positions(distinct, [], [F.col(column).asc()], out, "_n").drop("_n")
 
 
+def contenders(products: DataFrame, longest: float, k: int) -> DataFrame:
+    """Products that can be among the ``k`` best of some account.
+
+    A product's score is ``popular`` plus the inner product of its ``factors`` with those of
+    an account, whose length is ``longest`` at most.  So the scores of a product differ from
+    ``popular`` by at most ``reach``, and one that can't reach what ``k`` others always have is out.
+    """
+    reach = F.sqrt(F.aggregate("factors", F.lit(0.0), lambda acc, x: acc + x * x)) * (longest * (1 + 1e-6))
+    bounded = products.withColumn("reach", reach)
+    least = [r.least for r in bounded.select((F.col("popular") - F.col("reach")).alias("least"))
+             .orderBy(F.desc("least")).limit(k).collect()]
+    return bounded.filter(F.col("popular") + F.col("reach") >= min(least, default=0.0)).drop("reach")
+
+
 def recommend(signals: DataFrame, k: int = 10, rank: int = 16, seed: int = 5,
-              als_candidates: int = 50, popular_candidates: int = 50,
               popularity_weight: float = 1000.0) -> DataFrame:
     """Top-k products per account: popularity-led, re-ranked by the account's own taste.
 
-    Candidates per account are its ALS (implicit-feedback matrix
-    factorization) top ``als_candidates`` plus the shop's
-    ``popular_candidates`` most popular products, a fixed fan-out per
-    account.  Each candidate is scored with the account's and product's ALS
-    factors (a join and a dot product) plus ``popularity_weight`` x the
-    product's normalized log popularity.  On held-out last purchases the
+    A product's score is the inner product of the account's and product's ALS
+    factors (implicit-feedback matrix factorization) plus ``popularity_weight`` x
+    the product's normalized log popularity.  On held-out last purchases the
     popularity term carries most of the accuracy, and ALS orders products of
     similar popularity by the account's history.
 
+    The result is exact over all products.  Those that no account can have among its
+    best are ruled out first, so work doesn't grow with accounts times products.
+
     Account and product ids are mapped to dense INT indices first (ALS's id
     type), so any BIGINT id works.
     """
-    users = dense_index(signals, "account_id", "_u")
-    items = dense_index(signals, "product_id", "_i")
+    # Stored once, as every later step reads them.
+    ensure_checkpoint_dir(signals.sparkSession)
+    signals = signals.checkpoint()
+    users = dense_index(signals, "account_id", "_u").checkpoint()
+    items = dense_index(signals, "product_id", "_i").checkpoint()
     indexed = signals.join(users, "account_id").join(items, "product_id").select(
         F.col("_u").cast("int").alias("_u"), F.col("_i").cast("int").alias("_i"), "strength")
     als = ALS(userCol="_u", itemCol="_i", ratingCol="strength", implicitPrefs=True,
               rank=rank, maxIter=10, regParam=0.05, alpha=10.0, seed=seed, checkpointInterval=5)
     model = als.fit(indexed)
-    from_als = model.recommendForAllUsers(als_candidates).select(
-        "_u", F.explode("recommendations._i").alias("_i"))
     popularity = signals.groupBy("product_id").agg(F.sum("strength").alias("_pop"))
-    top = (popularity.orderBy(F.col("_pop").desc(), F.col("product_id"))
-           .limit(popular_candidates).join(items, "product_id").select("_i"))
-    # A fixed, small list of product indices, handed to every account.
-    top_ids = F.array(*[F.lit(int(r._i)) for r in top.collect()])
-    from_top = users.select("_u", F.explode(top_ids).alias("_i"))
-    candidates = from_als.unionByName(from_top).distinct()
-    accounts = model.userFactors.select(F.col("id").alias("_u"), F.col("features").alias("_uf")).join(users, "_u")
     top_log = popularity.agg(F.max(F.log1p("_pop"))).scalar()
-    # One row per product: broadcast after a size check, as the popular ones hold half the candidates.
-    products = bounded_broadcast(
-        model.itemFactors.select(F.col("id").alias("_i"), F.col("features").alias("_if"))
-        .join(items, "_i").join(popularity, "product_id")
-        .withColumn("_popular", F.lit(popularity_weight) * F.log1p("_pop") / top_log))
-    affinity = F.aggregate(F.zip_with("_uf", "_if", lambda a, b: a * b), F.lit(0.0),
-                           lambda acc, x: acc + x)
-    scored = (candidates.join(accounts, "_u").join(products, "_i")
-              .withColumn("score", affinity + F.col("_popular")))
-    w = Window.partitionBy("account_id").orderBy(F.col("score").desc(), F.col("product_id"))
-    return (scored.withColumn("rank", F.row_number().over(w).cast("int"))
-            .filter(F.col("rank") <= k)
-            .select("account_id", "rank", "product_id", F.col("score").cast("double")))
+    factors = F.col("features").cast("array<double>")
+    products = (model.itemFactors.select(F.col("id").alias("_i"), factors.alias("factors"))
+                .join(items, "_i").join(popularity, "product_id")
+                .select("product_id", "factors", (F.lit(popularity_weight) * F.log1p("_pop") / top_log).alias("popular")))
+    accounts = (model.userFactors.select(F.col("id").alias("_u"), factors.alias("factors")).join(users, "_u"))
+    longest = accounts.agg(F.max(F.sqrt(F.aggregate("factors", F.lit(0.0), lambda acc, x: acc + x * x)))).first()[0]
+    # Popularity is one more factor, which weighs 1 for every account.
+    with_factor = lambda id_col, extra: (F.col(id_col).alias("id"), F.concat("factors", F.array(extra)).alias("vector"))
+    best = top_products(accounts.select(*with_factor("account_id", F.lit(1.0))),
+                        contenders(products, longest or 0.0, k).select(*with_factor("product_id", F.col("popular"))), k)
+    return best.select(F.col("id").alias("account_id"), F.col("position").alias("rank"),
+                       F.col("partner").alias("product_id"), "score")
 
 
 def product_recommendations(spark: SparkSession, base: str) -> DataFrame:

@@ -592,6 +592,23 @@ def test_recommendations_find_held_out_purchases(spark, medium):
     assert hits / n >= 3 * 10 / products
 
 
+def test_recommendations_consider_every_product(spark):
+    """Made-up signals: 60 equally popular products, so that accounts' own taste decides."""
+    from pyspark.sql import functions as F
+
+    signals = spark.createDataFrame(
+        [(a, p, 5.0) for a in range(60) for p in range(60) if (a + p) % 4 == 0], "account_id long, product_id long, strength float")
+    found = models.recommend(signals, rank=4).collect()
+    assert len(found) == 60 * 10
+    liked = sum((r.account_id + r.product_id) % 4 == 0 for r in found)
+    assert liked == len(found)
+
+    products = spark.createDataFrame([(p, [1.0, 0.0], 100.0 - p) for p in range(50)],
+                                     "product_id long, factors array<double>, popular double")
+    left = models.contenders(products, longest=2.0, k=3).agg(F.sort_array(F.collect_list("product_id"))).first()[0]
+    assert left == list(range(7))   # the third is sure of 96, which the seventh can reach
+
+
 @pytest.mark.parametrize("scale", SCALES)
 def test_embedding_neighbors_match_numpy(spark, scale):
     base = sf_dir(scale)
