@@ -1,36 +1,36 @@
 """Account sessions over an event stream, kept in small pieces of state.
 
-The state is keyed by account and day, so a busy account spreads over many tasks and its
-history over many small entries.  Each entry maps the start of a stretch of activity to
-its end and counts.  A late row, however late, loads the stretches of its own day and
-rewrites only those that it extends or joins.
+Time is cut into slots as long as the quiet that ends a session, so all events of an
+account in one slot belong to the same session.  The stream keeps one small row of state
+per account and slot: the first and last event and the counts.  A busy account spreads
+over many tasks, and a late row, however late, updates only its own slot.
 
-Stretches end at midnight.  Readers join those that touch across it into sessions; that
-takes the first and last stretch of each day, not every event.
+Readers join slots into sessions where the last event of one and the first event of the
+next are close enough.  A late row that fills a quiet time therefore joins two sessions.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
 from shoplake.operators.sequence import neighbors, running_sum
-from shoplake.streaming.sinks import DELETED, read_latest
+from shoplake.streaming.sinks import read_latest
 
 # All times are microseconds since 1970.
-STRETCH_OUTPUT = "account_id long, day long, start long, last long, events long, purchases long, _deleted boolean"
 DAY_US = 86_400_000_000
-STRETCH_KEYS = ["account_id", "day", "start"]
+SLOT_KEYS = ["account_id", "slot"]
 
 Stretch = tuple[int, int, int, int]
 
 
 def join_stretches(stretches: Iterable[Stretch], gap: int) -> list[Stretch]:
-    """Join (start, last, events, purchases) stretches that are at most ``gap`` apart."""
+    """Join (start, last, events, purchases) stretches that are at most ``gap`` apart.
+
+    For the few rows of one account at hand; :func:`read_sessions` does the same to whole tables.
+    """
     joined: list[Stretch] = []
     for start, last, events, purchases in sorted(stretches):
         if joined and start <= joined[-1][1] + gap:
@@ -41,55 +41,28 @@ def join_stretches(stretches: Iterable[Stretch], gap: int) -> list[Stretch]:
     return joined
 
 
-class DayStretches(StatefulProcessor):
-    """Stretches of activity of one account on one day; emits those that change."""
-
-    def __init__(self, gap: int):
-        self.gap = gap
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.known = handle.getMapState("stretches", "start long", "last long, events long, purchases long")
-
-    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-        arrived = [(ts, ts, 1, int(paid)) for part in rows for ts, paid in zip(part["ts"].tolist(), part["paid"].tolist())]
-        before = {start: tuple(value) for (start,), value in self.known.iterator()}
-        after = {start: tuple(rest) for start, *rest in
-                 join_stretches([*((start, *value) for start, value in before.items()), *arrived], self.gap)}
-        changed = {start: value for start, value in after.items() if before.get(start) != value}
-        gone = [start for start in before if start not in after]
-        for start, value in changed.items():
-            self.known.updateValue((start,), value)
-        for start in gone:
-            self.known.removeKey((start,))
-        out = [(*key, start, *value, False) for start, value in changed.items()]
-        out += [(*key, start, *before[start], True) for start in gone]
-        yield pd.DataFrame(out, columns=["account_id", "day", "start", "last", "events", "purchases", DELETED])
-
-    def close(self) -> None:
-        pass
-
-
-def day_stretches(events: DataFrame, gap_minutes: int) -> DataFrame:
-    """Changes to the stretches of activity per account and day.
+def slot_activity(events: DataFrame, gap_minutes: int) -> DataFrame:
+    """First and last event and the counts per account and slot of ``gap_minutes``.
 
     ``events`` is a stream with each event once: ``account_id``, ``event_ts`` and a
     normalized ``event_type``, none of the first two null.
     """
     ts = F.unix_micros(F.col("event_ts").cast("timestamp"))
-    return (events.select("account_id", F.floor(ts / DAY_US).alias("day"), ts.alias("ts"),
+    return (events.select("account_id", F.floor(ts / F.lit(gap_minutes * 60_000_000)).alias("slot"), ts.alias("ts"),
                           (F.col("event_type") == "purchase").alias("paid"))
-            .groupBy("account_id", "day")
-            .transformWithStateInPandas(DayStretches(gap_minutes * 60_000_000), STRETCH_OUTPUT, "Update", "None"))
+            .groupBy(*SLOT_KEYS)
+            .agg(F.min("ts").alias("start"), F.max("ts").alias("last"), F.count(F.lit(1)).alias("events"),
+                 F.count(F.when(F.col("paid"), 1)).alias("purchases")))
 
 
 def read_sessions(spark: SparkSession, target: str, gap_minutes: int = 30) -> DataFrame:
-    """Current sessions of a table that the changes of :func:`day_stretches` were written to."""
-    columns = [*STRETCH_KEYS, "last", "events", "purchases"]
-    stretches = read_latest(spark, target, STRETCH_KEYS, columns)
+    """Current sessions of a table that the rows of :func:`slot_activity` were written to."""
+    columns = ["account_id", "start", "last", "events", "purchases"]
+    slots = read_latest(spark, target, SLOT_KEYS, columns).withColumn("day", F.floor(F.col("start") / DAY_US))
     gap, day = gap_minutes * 60_000_000, F.col("day")
-    linked = neighbors(stretches, "account_id", "start", "last", ["last"], bucket=day).withColumn(
+    linked = neighbors(slots, "account_id", "start", "last", ["last"], bucket=day).withColumn(
         "opens", F.coalesce((F.col("start") > F.col("prev_last") + gap).cast("int"), F.lit(1)))
-    numbered = running_sum(linked.select(*columns, "opens"), "account_id", "start", "last", "opens", "session",
+    numbered = running_sum(linked.select(*columns, "day", "opens"), "account_id", "start", "last", "opens", "session",
                            bucket=day)
     moment = lambda us: F.timestamp_micros(us).cast("timestamp_ntz")
     return numbered.groupBy("account_id", "session").agg(

@@ -10,7 +10,7 @@ import tempfile
 from shoplake.sources.tables import SCHEMAS
 from shoplake.streaming.jobs import account_sessions
 from shoplake.streaming.replay import read_drops
-from shoplake.streaming.sessions import join_stretches, read_sessions
+from shoplake.streaming.sessions import join_stretches, read_sessions, slot_activity
 
 START = dt.datetime(2025, 3, 1)
 GAP = dt.timedelta(minutes=30)
@@ -67,6 +67,16 @@ def test_random_arrivals_over_midnight(spark):
     assert table == plain_sessions(events)
 
 
+def test_busy_days_need_no_python_state(spark):
+    """Events exactly a gap apart continue a session, also across slots; one microsecond more ends it."""
+    events = [event(n, 30 * n) for n in range(4)]
+    later = event(9, 120) | {"event_ts": START + 4 * GAP + dt.timedelta(microseconds=1)}
+    assert list(run(spark, [events[::2], [*events[1::2], later]]))[-1] == plain_sessions([*events, later])
+    stream = spark.readStream.format("rate").load().selectExpr(
+        "value AS account_id", "cast(timestamp AS timestamp_ntz) AS event_ts", "'view' AS event_type")
+    assert "Python" not in slot_activity(stream, 30)._jdf.queryExecution().analyzed().toString()
+
+
 def test_stretches_join_within_the_gap():
     assert join_stretches([(50, 60, 2, 1), (0, 10, 1, 0), (20, 20, 1, 0)], 10) == [(0, 20, 2, 0), (50, 60, 2, 1)]
     assert join_stretches([(0, 100, 1, 0), (5, 6, 1, 0), (110, 110, 1, 1)], 10) == [(0, 110, 3, 1)]
