@@ -75,6 +75,15 @@ def test_language_model(spark):
     assert all(math.isfinite(r.score) for r in empty.collect())
 
 
+def test_model_knows_the_whole_word_before(spark):
+    # Both first words end in the same letter.
+    texts = spark.createDataFrame([("red cat",), ("bad dog",)] * 30, "text string")
+    asked = spark.createDataFrame([(1, "red cat"), (2, "red dog"), (3, "bad dog"), (4, "bad cat")], "doc_id long, text string")
+    score = {r.doc_id: r.score for r in pitman_yor.fit_pitman_yor(texts).score(asked).collect()}
+    assert score[1] > score[2] + 1 and score[3] > score[4] + 1
+    assert 10 ** score[1] + 10 ** score[2] + 10 ** score[3] + 10 ** score[4] < 1
+
+
 def test_pipeline_on_odd_rows(spark, odd):
     docs = read_table(spark, odd, "documents")
     for name, stage in corpus_pipeline.STAGES[:-1]:
