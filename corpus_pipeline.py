@@ -47,8 +47,11 @@ def mask_credentials(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of all documents, laid out in sequences of 4096."""
-    return pack_documents(docs, SharedCodec(spark), keep_ids=True)
+    """Token ids of all documents, laid out in sequences of 4096.
+
+    Workers that packed go on to other stages with the codec in memory, so it remembers few words.
+    """
+    return pack_documents(docs, SharedCodec(spark, remembered_words=50_000), keep_ids=True)
 
 
 STAGES = [

@@ -209,23 +209,25 @@ class BytePairCodec:
 
 
 @lru_cache(maxsize=1)
-def _codec(vocabulary_json: str) -> BytePairCodec:
-    return BytePairCodec(vocabulary_json)
+def _codec(vocabulary_json: str, remembered_words: int) -> BytePairCodec:
+    return BytePairCodec(vocabulary_json, remembered_words)
 
 
 class SharedCodec:
     """A codec for tasks: the vocabulary travels as a broadcast of a few megabytes.
 
     The file is read where the job is submitted, so executors need no copy of it, and
-    each Python worker builds the tables once.
+    each Python worker builds the tables once.  Workers keep them between tasks; fewer
+    ``remembered_words`` take less memory and more time.
     """
 
-    def __init__(self, spark: SparkSession, vocabulary: str | None = None):
+    def __init__(self, spark: SparkSession, vocabulary: str | None = None, remembered_words: int = 200_000):
+        self.remembered_words = remembered_words
         with open(vocabulary or default_vocabulary(), encoding="utf-8") as f:
             self._text = spark.sparkContext.broadcast(f.read())
 
     def get(self) -> BytePairCodec:
-        return _codec(self._text.value)
+        return _codec(self._text.value, self.remembered_words)
 
 
 def encode(text: Column, codec: SharedCodec) -> Column:

@@ -37,6 +37,14 @@ def test_codec_equals_the_library():
         assert codec.decode(ids).decode() == library.decode(expected, skip_special_tokens=False)
 
 
+def test_shared_codec_remembers_few_words(spark):
+    own = bpe.SharedCodec(spark, remembered_words=10).get()
+    text = " ".join(f"word{chr(97 + k % 26)}{chr(97 + k // 26)}" for k in range(300))
+    ids = own.encode(text)
+    assert all(len(m) + len(m.older) <= 20 for m in (own._words, own._chunks))
+    assert ids == bpe.SharedCodec(spark).get().encode(text)
+
+
 @pytest.mark.parametrize("tokens", [1, 2, 127, 128, 129, 300, 1365, 2048, 4095, 4096, 4097, 70_001])
 def test_cuts_cover_the_stream_and_fit_their_class(tokens):
     pieces = packing.cut_lengths(tokens)
